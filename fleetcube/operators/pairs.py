@@ -32,6 +32,7 @@ from fleetcube.functions.durations import (
     epoch_day,
     epoch_micros,
     time_of_day_micros,
+    whole_days,
 )
 
 CAR = "rental_car_id"
@@ -135,6 +136,8 @@ def pair_totals(
     return_keys: list[str] | tuple[str, ...] = (),
     key: str = CAR,
     ts: str = "ts",
+    direct_cost_ratio: int = 4,
+    max_direct_pairs: int = 1_000_000,
 ) -> DataFrame:
     """Pair count and whole-day sum per (key, pickup keys, return keys).
 
@@ -190,8 +193,13 @@ def pair_totals(
     car_r = (rd_.groupBy(key, *rk).agg(F.count(F.lit(1)).alias("_n"))
              .groupBy(key).agg(F.sum("_n").alias("_ndr"), F.count(F.lit(1)).alias("_gb"),
                                F.collect_list(F.struct(*rk)).alias("_blist")))
+    n_pairs = F.col("_ndp") * F.col("_ndr")
+    copies = F.least(F.col("_ndr") * F.col("_ga"), F.col("_ndp") * F.col("_gb"))
     plan = (car_p.join(car_r, key)
-            .select(key, (F.col("_ndr") * F.col("_ga") <= F.col("_ndp") * F.col("_gb")).alias("_by_p"),
+            .select(key,
+                    ((n_pairs <= F.lit(direct_cost_ratio) * (F.col("_ndp") + F.col("_ndr") + copies))
+                     & (n_pairs <= F.lit(max_direct_pairs))).alias("_direct"),
+                    (F.col("_ndr") * F.col("_ga") <= F.col("_ndp") * F.col("_gb")).alias("_by_p"),
                     "_alist", "_blist"))
 
     def typed_null(dtype: T.DataType) -> Column:
@@ -202,8 +210,20 @@ def pair_totals(
         return [(F.col("_us") * s).alias("_k_us"), (F.col("_tod") * s).alias("_k_tod"),
                 (F.col("_day") * s).alias("_k_day")]
 
-    pj = pd_.join(plan.select(key, "_by_p", "_blist"), key)
-    rj = rd_.join(plan.select(key, "_by_p", "_alist"), key)
+    pj = pd_.join(plan.select(key, "_direct", "_by_p", "_blist"), key)
+    rj = rd_.join(plan.select(key, "_direct", "_by_p", "_alist"), key)
+
+    # Cars with few pairs: list their pairs.  The linear term above already
+    # holds d(r) - d(p) for them, so each pair adds only the remainder.
+    direct = (pj.where(F.col("_direct")).select(key, *pk, F.col("_ts").alias("_pts"), F.col("_day").alias("_pday"))
+              .join(rj.where(F.col("_direct")).select(key, *rk, F.col("_ts").alias("_rts"),
+                                                      F.col("_day").alias("_rday")), key)
+              .select(key, *pk, *rk, F.lit(0).cast("long").alias("pairs"),
+                      (whole_days("_pts", "_rts") - (F.col("_rday") - F.col("_pday"))).alias("rental_days")))
+
+    # Other cars: dominance counts over sorted, bucketed events.
+    pj = pj.where(~F.col("_direct"))
+    rj = rj.where(~F.col("_direct"))
     g_pk = [f"_g{c}" for c in pk]
     g_rk = [f"_g{c}" for c in rk]
 
@@ -240,7 +260,7 @@ def pair_totals(
            .select(key, *pk, *rk, F.lit(0).cast("long").alias("pairs"),
                    (F.col("_c_ts") - F.col("_c_lex")).alias("rental_days")))
 
-    out = (base.unionByName(dom).groupBy(key, *pk, *rk)
+    out = (base.unionByName(dom).unionByName(direct).groupBy(key, *pk, *rk)
            .agg(F.sum("pairs").cast("long").alias("pairs"),
                 F.sum("rental_days").cast("long").alias("rental_days")))
     drop = [c for c in ("_pk_none", "_rk_none") if c in out.columns]
