@@ -179,19 +179,21 @@ def pair_totals(
             F.coalesce(F.sum(day), F.lit(0)).cast("long").alias(f"_sd{tag}"))
 
     # Linear term and pair counts: one row per (car, pickup group, return group).
-    base = (side_stats(p, pk, "p").join(side_stats(r, rk, "r"), key)
+    stats_p, stats_r = side_stats(p, pk, "p"), side_stats(r, rk, "r")
+    base = (stats_p.join(stats_r, key)
             .select(key, *pk, *rk,
                     (F.col("_np") * F.col("_nr")).alias("pairs"),
                     (F.col("_ndp") * F.col("_sdr") - F.col("_ndr") * F.col("_sdp")).alias("rental_days")))
 
     # Orientation per car: copy the returns once per pickup group, or the
-    # pickups once per return group, whichever makes fewer rows.
+    # pickups once per return group, whichever makes fewer rows.  Facet
+    # groups per car are bounded by the distinct facet values (offices).
     pd_, rd_ = with_time(p), with_time(r)
-    car_p = (pd_.groupBy(key, *pk).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(key).agg(F.sum("_n").alias("_ndp"), F.count(F.lit(1)).alias("_ga"),
+    car_p = (stats_p.where(F.col("_ndp") > 0)
+             .groupBy(key).agg(F.sum("_ndp").alias("_ndp"), F.count(F.lit(1)).alias("_ga"),
                                F.collect_list(F.struct(*pk)).alias("_alist")))
-    car_r = (rd_.groupBy(key, *rk).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(key).agg(F.sum("_n").alias("_ndr"), F.count(F.lit(1)).alias("_gb"),
+    car_r = (stats_r.where(F.col("_ndr") > 0)
+             .groupBy(key).agg(F.sum("_ndr").alias("_ndr"), F.count(F.lit(1)).alias("_gb"),
                                F.collect_list(F.struct(*rk)).alias("_blist")))
     n_pairs = F.col("_ndp") * F.col("_ndr")
     copies = F.least(F.col("_ndr") * F.col("_ga"), F.col("_ndp") * F.col("_gb"))
