@@ -151,18 +151,21 @@ def stack_levels(per_level: dict[int, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def rollup_from_facts(facts: DataFrame, tables: RentalTables, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
-    """All requested levels of the all-joins mode from one joined input.
+def level6_base(facts: DataFrame, tables: RentalTables) -> DataFrame:
+    """Pair totals reduced to the seven keys (all joins), null keys kept."""
+    return (keyed_pairs(facts, tables, MAX_LEVEL, "all")
+            .groupBy(*LEVEL_KEYS).agg(F.sum("pairs").alias("pairs"), F.sum("rental_days").alias("rental_days")))
 
-    The pair totals are first reduced to the seven-key level (nulls kept),
-    then one GROUPING SETS aggregation produces every level; a key rolled up
-    is told apart from a null in the data by ``grouping_id``.
+
+def rollup_base(base: DataFrame, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+    """Stack the requested levels from a seven-key table with one GROUPING SETS pass.
+
+    A key rolled up is told apart from a null in the data by
+    ``grouping_id``; groups with a null key at their level are dropped.
     """
     levels = sorted(set(levels))
     for level in levels:
         level_keys(level)
-    base = (keyed_pairs(facts, tables, MAX_LEVEL, "all")
-            .groupBy(*LEVEL_KEYS).agg(F.sum("rental_days").alias("rental_days")))
     # grouping_id() sets one bit per rolled-up key, most significant first.
     gid_to_level = F.lit(None).cast("int")
     for n in levels:
@@ -177,6 +180,15 @@ def rollup_from_facts(facts: DataFrame, tables: RentalTables, levels=(1, 2, 3, 4
     return grouped.where(keep)
 
 
+def rollup_from_facts(facts: DataFrame, tables: RentalTables, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+    """All requested levels of the all-joins mode from one joined input.
+
+    The pair totals are first reduced to the seven-key level (nulls kept),
+    so the grouping sets copy that small table, not the events.
+    """
+    return rollup_base(level6_base(facts, tables), levels)
+
+
 def rollup_all_levels(tables: RentalTables, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
     """Levels 1-6 (all joins) as one table with a level column."""
     return rollup_from_facts(level_facts(tables, MAX_LEVEL, "all"), tables, levels)
