@@ -70,30 +70,40 @@ def level_facts(tables: RentalTables, level: int, joins: str = "all") -> DataFra
     """The cheapest pair totals that still decide one level in one join mode.
 
     Office validity is applied to the events before pairing, and an office
-    is kept as a facet only when the level shows it, so low levels need no
-    per-office work at all.
+    is kept as an id facet only when the mode needs it, so low levels of the
+    needed-joins mode do no per-office work at all.  Pass the result through
+    :func:`named_facts` (or the level functions) to get office names.
     """
     _check_mode(joins)
     level_keys(level)
     need = _needs(level, joins)
     p, r = pickups_of(tables), returns_of(tables)
     pk, rk = [], []
+    # Events at unknown offices are dropped before pairing (a semi-join on the
+    # id).  A needed office stays an id facet; names are joined after the pairs
+    # are summed, on far fewer rows, and that join also carries the
+    # multiplicity of repeated office rows.
     if need["pickup_office"]:
-        p = p.join(office_names(tables, "pickup_office_id", "departure_office"), "pickup_office_id").drop("pickup_office_id")
-        if level >= 5:
-            pk = ["departure_office"]
+        p = p.join(office_ids(tables, "pickup_office_id"), "pickup_office_id", "left_semi")
+        pk = ["pickup_office_id"]
     if need["return_office"]:
-        r = r.join(office_names(tables, "return_office_id", "entrance_office"), "return_office_id").drop("return_office_id")
-        if level >= 6:
-            rk = ["entrance_office"]
-    return pair_totals(p, r, pk, rk)
+        r = r.join(office_ids(tables, "return_office_id"), "return_office_id", "left_semi")
+        rk = ["return_office_id"]
+    return pair_totals(p.drop(*[c for c in ("pickup_office_id",) if c not in pk]),
+                       r.drop(*[c for c in ("return_office_id",) if c not in rk]), pk, rk)
 
 
-def _named_facts(facts: DataFrame, tables: RentalTables, level: int, joins: str) -> DataFrame:
+def office_ids(tables: RentalTables, name: str) -> DataFrame:
+    """Known office ids, renamed for one role."""
+    return tables.office_data.select(F.col("office_data_id").alias(name)).where(F.col(name).isNotNull())
+
+
+def named_facts(facts: DataFrame, tables: RentalTables, level: int, joins: str) -> DataFrame:
     """Turn office-id facets into office names, dropping pairs the mode rejects.
 
-    Works on the output of :func:`office_pair_facts` (id facets) and of
-    :func:`level_facts` (name facets, or none).
+    Works on the output of :func:`office_pair_facts` and :func:`level_facts`
+    (id facets, or none).  Returns one row per car and shown office names,
+    with pairs and rental_days summed.
     """
     need = _needs(level, joins)
     f = facts
@@ -115,7 +125,7 @@ def keyed_pairs(facts: DataFrame, tables: RentalTables, level: int, joins: str =
     """Per car row and office facet: the level's keys, pair count and days (not yet grouped)."""
     _check_mode(joins)
     need = _needs(level, joins)
-    f = _named_facts(facts, tables, level, joins)
+    f = named_facts(facts, tables, level, joins)
     cars = car_dimension(tables, brand=True, car_type=need["car_type"], motor_type=need["motor_type"])
     keys = level_keys(level)
     out = f.join(cars, CAR)

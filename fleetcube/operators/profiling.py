@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcube.operators.dimensions import CAR, CATALOG_LABELS, car_dimension, office_names
-from fleetcube.operators.levels import level_facts, pickups_of, returns_of
+from fleetcube.operators.levels import level_facts, named_facts, pickups_of, returns_of
 from fleetcube.operators.pairs import pair_totals
 from fleetcube.sources.tables import RentalTables, read_parquet_tables
 
@@ -110,7 +110,7 @@ def repeated_events(tables: RentalTables) -> DataFrame:
 
 def inactive_catalog_usage(tables: RentalTables) -> DataFrame:
     """Pairs and days the all-joins totals attribute to retired catalog entries."""
-    facts = level_facts(tables, 4, "all").select(CAR, "pairs", "rental_days")
+    facts = named_facts(level_facts(tables, 4, "all"), tables, 4, "all")
     cars = car_dimension(tables, keep_ids=True)
     counted = facts.join(cars, CAR)
     parts = []
@@ -133,7 +133,7 @@ def fleet_counts(tables: RentalTables) -> DataFrame:
 
 def office_pair_days(tables: RentalTables) -> DataFrame:
     """Pairs and whole days by (pickup office name, return office name), all joins."""
-    facts = level_facts(tables, 6, "all")
+    facts = named_facts(level_facts(tables, 6, "all"), tables, 6, "all")
     cars = car_dimension(tables).groupBy(CAR).agg(F.count(F.lit(1)).alias("_k"))
     return (facts.join(cars, CAR)
             .groupBy("departure_office", "entrance_office")
