@@ -105,7 +105,14 @@ def event_pairs(cars: DataFrame, pickups: DataFrame, returns: DataFrame) -> Data
 # Summing whole days over pairs without listing them
 # ---------------------------------------------------------------------------
 
-def _count_greater(items: DataFrame, group: list[str], order: list[str], bucket: Column, out: str) -> DataFrame:
+def _count_greater(
+    items: DataFrame,
+    group: list[str],
+    order: list[str],
+    bucket: Column,
+    out: str,
+    weights: dict[str, str] | None = None,
+) -> DataFrame:
     """For each query row, count anchor rows of its group with a strictly greater key.
 
     ``items`` holds anchors (``_w`` = 1) and queries (``_w`` = 0, ``_q`` true).
@@ -113,20 +120,24 @@ def _count_greater(items: DataFrame, group: list[str], order: list[str], bucket:
     non-decreasing function of it.  Each (group, bucket) is sorted on its own,
     and one pseudo-anchor per (group, bucket), carrying the anchors of all
     higher buckets, sorts ahead of it, so a running sum gives the count.
+    ``weights`` maps further weight columns (0 on queries) to output columns
+    that receive the same running sum of that weight.
     """
+    sums = {"_w": out, **(weights or {})}
     items = items.withColumn("_b", bucket)
     above = Window.partitionBy(*group).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    pseudo = (items.groupBy(*group, "_b").agg(F.sum("_w").alias("_na"))
+    pseudo = (items.groupBy(*group, "_b").agg(*[F.sum(w).alias(f"_n{w}") for w in sums])
               .select(*group, "_b",
-                      F.coalesce(F.sum("_na").over(above), F.lit(0)).cast("long").alias("_w"),
+                      *[F.coalesce(F.sum(f"_n{w}").over(above), F.lit(0)).cast("long").alias(w) for w in sums],
                       *[F.lit(_LONG_MAX).alias(o) for o in order],
                       F.lit(False).alias("_q"), F.lit(True).alias("_pseudo")))
     u = items.withColumn("_pseudo", F.lit(False)).unionByName(pseudo, allowMissingColumns=True)
     running = (Window.partitionBy(*group, "_b")
                .orderBy(*[F.col(o).desc() for o in order], F.col("_q").desc())
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (u.withColumn(out, F.sum("_w").over(running))
-            .where(~F.col("_pseudo")).drop("_b", "_pseudo"))
+    for w, o in sums.items():
+        u = u.withColumn(o, F.sum(w).over(running))
+    return u.where(~F.col("_pseudo")).drop("_b", "_pseudo")
 
 
 def pair_totals(
@@ -267,3 +278,122 @@ def pair_totals(
                 F.sum("rental_days").cast("long").alias("rental_days")))
     drop = [c for c in ("_pk_none", "_rk_none") if c in out.columns]
     return out.drop(*drop)
+
+
+# ---------------------------------------------------------------------------
+# Pairs whose return precedes the pickup
+# ---------------------------------------------------------------------------
+
+def _bit_length(col: Column) -> Column:
+    """Bits needed for a non-negative long (0 for 0)."""
+    return F.when(col <= 0, F.lit(0)).otherwise(F.length(F.bin(col))).cast("int")
+
+
+def negative_pair_totals(
+    pickups: DataFrame,
+    returns: DataFrame,
+    key: str = CAR,
+    ts: str = "ts",
+    direct_cost_ratio: int = 4,
+    max_direct_pairs: int = 1_000_000,
+) -> DataFrame:
+    """Per key: dated pairs, pairs with negative whole days, and the sum of those days.
+
+    ``pickups`` and ``returns`` have columns ``key`` and ``ts``; rows with a
+    null key or time are left out.  Result columns: ``key``,
+    ``dated_pairs``, ``negative_pairs`` (whole days < 0, i.e. the return at
+    least 24 hours before the pickup) and ``negative_days`` (their sum, <= 0),
+    one row per key with at least one dated pair.
+
+    With day numbers ``d`` and times of day ``t``, a pair with ``r < p`` has
+    whole days ``d(r) - d(p) + [t(r) > t(p)]``, which is 0 unless the pair is
+    negative, so::
+
+        negative_days = sum over r < p of (d(r) - d(p))  +  #{d(r) < d(p), t(r) > t(p)}
+
+    The first term and ``negative_pairs`` are running sums over one sort of
+    each car's events.  The second is a two-dimensional count: the day
+    numbers (from the car's first day) are split bit by bit, and at bit ``b``
+    returns whose day has a 0 there meet pickups with a 1 and the same higher
+    bits, so each pair with ``d(r) < d(p)`` is counted once, at its highest
+    differing bit, by a count over times of day.  Events are copied once per
+    bit of the car's day span, never once per partner.  Cars with few pairs
+    list them instead.
+    """
+    def dated(df: DataFrame) -> DataFrame:
+        us = epoch_micros("_ts")
+        return (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+                .select(key, F.col(ts).alias("_ts"))
+                .withColumn("_us", us)
+                .withColumn("_day", epoch_day("_us") - F.lit(_DAY_ORIGIN))
+                .withColumn("_tod", time_of_day_micros("_us")))
+
+    p, r = dated(pickups), dated(returns)
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"_n{tag}"), F.min("_day").alias(f"_lo{tag}"),
+                                   F.max("_day").alias(f"_hi{tag}"))
+
+    span = F.greatest("_hip", "_hir") - F.least("_lop", "_lor")
+    n_pairs = F.col("_np") * F.col("_nr")
+    plan = (side(p, "p").join(side(r, "r"), key)
+            .select(key, n_pairs.alias("dated_pairs"), F.least("_lop", "_lor").alias("_lo"),
+                    _bit_length(span).alias("_bits"),
+                    ((n_pairs <= F.lit(direct_cost_ratio) * (F.col("_np") + F.col("_nr"))
+                      * (_bit_length(span) + F.lit(2)))
+                     & (n_pairs <= F.lit(max_direct_pairs))).alias("_direct")))
+    pj = p.join(plan.select(key, "_direct", "_lo", "_bits"), key)
+    rj = r.join(plan.select(key, "_direct", "_lo", "_bits"), key)
+
+    # Cars with few pairs: list them.
+    wd = F.col("_wd")
+    direct = (pj.where(F.col("_direct")).select(key, F.col("_ts").alias("_pts"))
+              .join(rj.where(F.col("_direct")).select(key, F.col("_ts").alias("_rts")), key)
+              .withColumn("_wd", whole_days("_pts", "_rts"))
+              .groupBy(key).agg(F.count(F.when(wd < 0, True)).alias("negative_pairs"),
+                                F.coalesce(F.sum(F.when(wd < 0, wd)), F.lit(0)).alias("negative_days")))
+
+    pj = pj.where(~F.col("_direct"))
+    rj = rj.where(~F.col("_direct"))
+
+    # Running sums over time: per pickup, the returns before it (count and
+    # summed day numbers) and the returns at least one day before it.
+    anchors = rj.select(key, (-F.col("_us")).alias("_k"), F.lit(1).cast("long").alias("_w"),
+                        F.col("_day").cast("long").alias("_wday"), F.lit(False).alias("_q"),
+                        F.lit(None).cast("long").alias("_pday"), F.lit(0).alias("_kind"))
+    before = pj.select(key, (-F.col("_us")).alias("_k"), F.lit(0).cast("long").alias("_w"),
+                       F.lit(0).cast("long").alias("_wday"), F.lit(True).alias("_q"),
+                       F.col("_day").cast("long").alias("_pday"), F.lit(1).alias("_kind"))
+    day_before = pj.select(key, (F.lit(DAY_US - 1) - F.col("_us")).alias("_k"), F.lit(0).cast("long").alias("_w"),
+                           F.lit(0).cast("long").alias("_wday"), F.lit(True).alias("_q"),
+                           F.lit(None).cast("long").alias("_pday"), F.lit(2).alias("_kind"))
+    counted = _count_greater(anchors.unionByName(before).unionByName(day_before), [key], ["_k"],
+                             _floor_div(F.col("_k"), DAY_US), "_c", {"_wday": "_cday"})
+    linear = (counted.where(F.col("_q"))
+              .groupBy(key).agg(
+                  F.sum(F.when(F.col("_kind") == 2, F.col("_c"))).alias("negative_pairs"),
+                  F.sum(F.when(F.col("_kind") == 1, F.col("_cday") - F.col("_pday") * F.col("_c"))).alias("_lin")))
+
+    # #{d(r) < d(p), t(r) > t(p)}, bit by bit over the day offset.
+    def by_bit(df: DataFrame, bit_value: int, anchor: bool) -> DataFrame:
+        return (df.where(F.col("_bits") > 0)
+                .withColumn("_e", (F.col("_day") - F.col("_lo")).cast("long"))
+                .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
+                .where(F.expr("shiftright(_e, _bit) & 1") == F.lit(bit_value))
+                .select(key, "_bit", F.expr("shiftright(_e, _bit + 1)").alias("_block"),
+                        F.col("_tod").alias("_k"), F.lit(1 if anchor else 0).cast("long").alias("_w"),
+                        F.lit(not anchor).alias("_q")))
+
+    crossed = _count_greater(by_bit(rj, 0, True).unionByName(by_bit(pj, 1, False)),
+                             [key, "_bit", "_block"], ["_k"], _floor_div(F.col("_k"), MINUTE_US), "_c")
+    late_tod = crossed.where(F.col("_q")).groupBy(key).agg(F.sum("_c").alias("_cross"))
+
+    dominated = (linear.join(late_tod, key, "left")
+                 .select(key, F.coalesce("negative_pairs", F.lit(0)).alias("negative_pairs"),
+                         (F.coalesce("_lin", F.lit(0)) + F.coalesce("_cross", F.lit(0))).alias("negative_days")))
+
+    per_key = direct.unionByName(dominated)
+    return (plan.select(key, "dated_pairs").join(per_key, key, "left")
+            .select(key, F.col("dated_pairs").cast("long"),
+                    F.coalesce("negative_pairs", F.lit(0)).cast("long").alias("negative_pairs"),
+                    F.coalesce("negative_days", F.lit(0)).cast("long").alias("negative_days")))

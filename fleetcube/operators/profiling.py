@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetcube.operators.dimensions import CAR, CATALOG_LABELS, car_dimension, office_names
 from fleetcube.operators.levels import level_facts, named_facts, pickups_of, returns_of
-from fleetcube.operators.pairs import pair_totals
+from fleetcube.functions.durations import whole_days
+from fleetcube.operators.pairs import negative_pair_totals, pair_rows, pair_totals
 from fleetcube.sources.tables import RentalTables, read_parquet_tables
 
 
@@ -168,6 +169,68 @@ def brand_month_days(tables: RentalTables) -> DataFrame:
                  F.coalesce(F.sum("rental_days"), F.lit(0)).cast("long").alias("rental_days")))
 
 
+def negative_pairs(tables: RentalTables) -> DataFrame:
+    """Per car with a pair of negative whole days: those pairs, their days, and all its dated pairs.
+
+    A car id with K rows in rental_cars counts every pair K times; pairs
+    with a null time are left out.  Built on
+    :func:`fleetcube.operators.pairs.negative_pair_totals`, which never lists
+    a hot car's pairs.
+    """
+    cars = tables.rental_cars.where(F.col(CAR).isNotNull()).groupBy(CAR).agg(F.count(F.lit(1)).alias("_k"))
+    totals = negative_pair_totals(pickups_of(tables), returns_of(tables))
+    return (totals.join(cars, CAR).where(F.col("negative_pairs") > 0)
+            .select(CAR, (F.col("negative_pairs") * F.col("_k")).cast("long").alias("negative_pairs"),
+                    (F.col("negative_days") * F.col("_k")).cast("long").alias("negative_days"),
+                    (F.col("dated_pairs") * F.col("_k")).cast("long").alias("all_pairs")))
+
+
+def pair_days_histogram(tables: RentalTables) -> DataFrame:
+    """Pairs per (car type label, whole days), all joins, pairs with a null time left out.
+
+    Events are first collapsed to distinct (car, time) rows with a weight
+    (repeated rows, office rows, car rows), so the pair join sees each
+    timestamp pair once.  The salted join spreads a hot car's pairs over
+    many tasks, and each task sums them into its partial histogram at once,
+    so no pair is ever shuffled.
+    """
+    offices = (tables.office_data.where(F.col("office_data_id").isNotNull())
+               .groupBy("office_data_id").agg(F.count(F.lit(1)).alias("_o")))
+    cars = car_dimension(tables).groupBy(CAR, "car_type").agg(F.count(F.lit(1)).alias("_k"))
+
+    def weighted(df: DataFrame, ts: str, w: str) -> DataFrame:
+        return (df.where(F.col("date").isNotNull()).join(offices, "office_data_id")
+                .groupBy(CAR, F.col("date").alias(ts)).agg(F.sum("_o").alias(w)))
+
+    p = (weighted(tables.rental_moment_data, "_pts", "_wp").join(cars, CAR)
+         .select(CAR, "car_type", "_pts", (F.col("_wp") * F.col("_k")).alias("_wp")))
+    r = weighted(tables.delivery_moment_data, "_rts", "_wr")
+    return (pair_rows(p, r)
+            .groupBy("car_type", whole_days("_pts", "_rts").alias("whole_days"))
+            .agg(F.sum(F.col("_wp") * F.col("_wr")).cast("long").alias("pairs")))
+
+
+def pair_days_quantiles(tables: RentalTables, percents=(50, 90, 99)) -> DataFrame:
+    """Per car type: pair count and the whole days at rank ceil(q * pairs) for each percent q.
+
+    The ranks are exact: each value is read off the cumulative histogram of
+    :func:`pair_days_histogram`, whose size per car type is bounded by the
+    span of rental lengths in days, not by the number of pairs.
+    """
+    hist = pair_days_histogram(tables)
+    upto = Window.partitionBy("car_type").orderBy("whole_days").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (hist.withColumn("_cum", F.sum("pairs").over(upto))
+           .withColumn("_total", F.sum("pairs").over(Window.partitionBy("car_type"))))
+
+    def at_percent(q: int) -> Column:
+        # ceil(q * total / 100) in integer arithmetic.
+        rank = F.floor((F.col("_total") * F.lit(q) + F.lit(99)) / F.lit(100))
+        return F.min(F.when(F.col("_cum") >= rank, F.col("whole_days"))).cast("long").alias(f"p{q}")
+
+    return (cum.groupBy("car_type")
+            .agg(F.max("_total").cast("long").alias("pairs"), *[at_percent(q) for q in percents]))
+
+
 def shared_catalog_labels(tables: RentalTables) -> DataFrame:
     """Catalog labels held by two or more ids (exact comparison)."""
     parts = []
@@ -263,3 +326,13 @@ def duplicate_catalog_labels(spark: SparkSession, path: str) -> DataFrame:
 def model_label_variants(spark: SparkSession, path: str) -> DataFrame:
     """Labels that differ only in case or white space."""
     return label_variants(read_parquet_tables(spark, path))
+
+
+def negative_pairs_by_car(spark: SparkSession, path: str) -> DataFrame:
+    """Per car, the pairs returned at least a day before pickup and the days they subtract."""
+    return negative_pairs(read_parquet_tables(spark, path))
+
+
+def approx_pair_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Median, 90th and 99th percentile of whole days per pair, by car type (all joins)."""
+    return pair_days_quantiles(read_parquet_tables(spark, path))

@@ -155,3 +155,30 @@ PAIR_DAY_PART_SQL = (f"SELECT rental_car_id, pickup_ts, return_ts, "
 
 # The wide fact table behind the levels.
 DENORMALIZED_PAIRS_SQL = ALL_JOIN_PAIRS_SQL
+
+
+# Pairs with negative whole days per car, and all its dated pairs.
+NEGATIVE_PAIRS_SQL = """
+WITH k AS (SELECT rental_car_id, count(*) AS n FROM rental_cars WHERE rental_car_id IS NOT NULL GROUP BY 1),
+d AS (SELECT p.rental_car_id, date_sub('day', p.date, r.date) AS days
+      FROM rental_moment_data p JOIN delivery_moment_data r USING (rental_car_id)
+      WHERE p.date IS NOT NULL AND r.date IS NOT NULL),
+s AS (SELECT rental_car_id, count(*) FILTER (WHERE days < 0) AS neg,
+             coalesce(sum(days) FILTER (WHERE days < 0), 0) AS neg_days, count(*) AS n FROM d GROUP BY 1)
+SELECT rental_car_id, CAST(k.n * s.neg AS BIGINT) AS negative_pairs, CAST(k.n * s.neg_days AS BIGINT) AS negative_days,
+       CAST(k.n * s.n AS BIGINT) AS all_pairs
+FROM s JOIN k USING (rental_car_id) WHERE s.neg > 0
+"""
+
+# Exact median, 90th and 99th percentile (rank ceil(q * pairs)) of whole days by car type.
+PAIR_DAYS_QUANTILES_SQL = f"""
+WITH h AS (SELECT car_type, rental_days AS days, count(*) AS n FROM ({ALL_JOIN_PAIRS_SQL})
+           WHERE rental_days IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT car_type, days, sum(n) OVER (PARTITION BY car_type ORDER BY days) AS cum,
+             sum(n) OVER (PARTITION BY car_type) AS total FROM h)
+SELECT car_type, CAST(max(total) AS BIGINT) AS pairs,
+       CAST(min(days) FILTER (WHERE cum >= (50 * total + 99) // 100) AS BIGINT) AS p50,
+       CAST(min(days) FILTER (WHERE cum >= (90 * total + 99) // 100) AS BIGINT) AS p90,
+       CAST(min(days) FILTER (WHERE cum >= (99 * total + 99) // 100) AS BIGINT) AS p99
+FROM c GROUP BY 1
+"""

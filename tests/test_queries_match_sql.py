@@ -29,6 +29,8 @@ AGGREGATE_QUERIES = [
     (profiling.top_cars_by_pairs, profiling_sql.TOP_CARS_SQL),
     (profiling.never_rented_cars, profiling_sql.NEVER_RENTED_SQL),
     (profiling.cars_never_returned, profiling_sql.NEVER_RETURNED_SQL),
+    (profiling.negative_pairs_by_car, profiling_sql.NEGATIVE_PAIRS_SQL),
+    (profiling.approx_pair_days_quantiles, profiling_sql.PAIR_DAYS_QUANTILES_SQL),
     (profiling.repeated_event_impact, profiling_sql.REPEATED_EVENTS_SQL),
     (profiling.inactive_catalog_days, profiling_sql.INACTIVE_CATALOG_SQL),
     (profiling.fleet_by_catalog, profiling_sql.FLEET_SQL),
