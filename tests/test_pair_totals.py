@@ -1,4 +1,4 @@
-"""pair_totals against a brute-force pair join, on random and hand-built events."""
+"""pair_totals and negative_pair_totals against a brute-force pair join, on random and hand-built events."""
 
 import datetime as dt
 import random
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcube.functions.durations import whole_days
-from fleetcube.operators.pairs import pair_rows, pair_totals
+from fleetcube.operators.pairs import negative_pair_totals, pair_rows, pair_totals
 
 
 def brute(p, r, pk, rk):
@@ -70,3 +70,50 @@ def test_salted_pair_rows_are_complete(spark):
     out = pair_rows(p, r, key="car", max_pairs_per_task=1000)
     assert out.count() == 300 * 50 + 1
     assert out.distinct().count() == 300 * 50 + 1
+
+
+def brute_negative(p, r):
+    pairs = (p.where(F.col("ts").isNotNull()).withColumnRenamed("ts", "pts")
+             .join(r.where(F.col("ts").isNotNull()).withColumnRenamed("ts", "rts"), "car")
+             .withColumn("w", whole_days("pts", "rts")))
+    return pairs.groupBy("car").agg(
+        F.count(F.lit(1)).cast("long").alias("dated_pairs"),
+        F.count(F.when(F.col("w") < 0, True)).cast("long").alias("negative_pairs"),
+        F.coalesce(F.sum(F.when(F.col("w") < 0, F.col("w"))), F.lit(0)).cast("long").alias("negative_days"))
+
+
+def assert_same_rows(got, want):
+    assert got.exceptAll(want.select(got.columns)).count() == 0
+    assert want.select(got.columns).exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_negative_pairs_match_brute_force(spark, seed):
+    cars = [1] * 30 + list(range(2, 40)) + [None]
+    p = spark.createDataFrame(random_events(seed, 900, cars, 1), "car long, po long, ts timestamp_ntz").drop("po")
+    r = spark.createDataFrame(random_events(seed + 50, 700, cars, 1), "car long, ro long, ts timestamp_ntz").drop("ro")
+    want = brute_negative(p, r)
+    for ratio, cap in ((1, 500), (0, 0), (10**9, 10**12)):
+        got = negative_pair_totals(p, r, key="car", direct_cost_ratio=ratio, max_direct_pairs=cap)
+        assert_same_rows(got, want)
+
+
+def test_negative_pair_edges(spark):
+    t = dt.datetime
+    pickups = [(1, t(2020, 3, 2, 12, 0))] * 2 + [(1, t(1969, 12, 31, 23, 0)), (2, t(2020, 1, 1)), (3, None)]
+    returns = [
+        (1, t(2020, 3, 1, 12, 0)),               # exactly 24 h before: -1
+        (1, t(2020, 3, 1, 12, 0, 0, 1)),         # a microsecond less: 0
+        (1, t(2020, 2, 28, 12, 0)),              # across 29 February: -3
+        (1, t(1950, 6, 1, 8, 30)),               # before 1970, decades earlier
+        (1, t(2020, 3, 2, 11, 59)),              # a minute before: 0
+        (2, t(2020, 1, 1, 1)),                   # after the pickup only
+        (3, t(2020, 1, 1)),                      # pickup without a time
+    ]
+    p = spark.createDataFrame(pickups, "car long, ts timestamp_ntz")
+    r = spark.createDataFrame(returns, "car long, ts timestamp_ntz")
+    want = brute_negative(p, r)
+    for ratio, cap in ((0, 0), (10**9, 10**12)):
+        assert_same_rows(negative_pair_totals(p, r, key="car", direct_cost_ratio=ratio, max_direct_pairs=cap), want)
+    rows = {row["car"]: row for row in want.collect()}
+    assert rows[2]["negative_pairs"] == 0 and 3 not in rows
