@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcube.operators.dimensions import CAR, car_dimension, office_names
+from fleetcube.operators.dimensions import CAR, CATALOG_LABELS, car_dimension, catalog_labels, office_names
 from fleetcube.operators.pairs import pair_totals
 from fleetcube.session import require_checkpoint_dir
 from fleetcube.schemas import LEVEL_KEY_TYPES, LEVEL_KEYS, MAX_LEVEL, level_keys
@@ -204,9 +204,63 @@ def rollup_all_levels(tables: RentalTables, levels=(1, 2, 3, 4, 5, 6)) -> DataFr
     return rollup_from_facts(level_facts(tables, MAX_LEVEL, "all"), tables, levels)
 
 
+def _flagged_base(facts: DataFrame, tables: RentalTables) -> DataFrame:
+    """Office-id pair totals reduced to the seven keys plus one match flag per optional lookup.
+
+    Brand is always required, so it is an inner lookup; car type, motor type
+    and both offices are left lookups whose flag says whether a row matched
+    (repeated lookup rows still multiply, as an inner join would).
+    """
+    def office(id_col: str, name_col: str, flag: str) -> DataFrame:
+        return office_names(tables, id_col, name_col).withColumn(flag, F.lit(True))
+
+    f = (facts.join(office("pickup_office_id", "departure_office", "_po"), "pickup_office_id", "left")
+         .join(office("return_office_id", "entrance_office", "_ro"), "return_office_id", "left")
+         .groupBy(CAR, "departure_office", "_po", "entrance_office", "_ro")
+         .agg(F.sum("pairs").alias("pairs"), F.sum("rental_days").alias("rental_days")))
+    cars = car_dimension(tables, brand=True, car_type=False, motor_type=False, keep_ids=True).drop("car_type", "motor_type")
+    for catalog, flag in (("car_type", "_ct"), ("motor_type", "_mt")):
+        id_col, _label = CATALOG_LABELS[catalog]
+        cars = cars.join(catalog_labels(tables, catalog).withColumn(flag, F.lit(True)), id_col, "left")
+    cars = cars.select(CAR, "trade_mark", "model", "year", "car_type", "motor_type", "_ct", "_mt")
+    flags = [F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("_ct", "_mt", "_po", "_ro")]
+    return (f.join(cars, CAR)
+            .select(*LEVEL_KEYS, *flags, "pairs", "rental_days")
+            .groupBy(*LEVEL_KEYS, "_ct", "_mt", "_po", "_ro")
+            .agg(F.sum("pairs").alias("pairs"), F.sum("rental_days").alias("rental_days")))
+
+
 def needed_levels_from_facts(facts: DataFrame, tables: RentalTables, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
-    """Levels of the needed-joins mode, each joining only what it shows."""
-    return stack_levels({n: level_totals_from_facts(facts, tables, n, "needed") for n in levels})
+    """Levels of the needed-joins mode from office-id pair totals, in one GROUPING SETS pass.
+
+    A row counts at level n only if the lookups that level shows all
+    matched; that rule is a conditional sum per level, so every level comes
+    from one aggregation of one flagged seven-key table.
+    """
+    levels = sorted(set(levels))
+    for level in levels:
+        level_keys(level)
+    base = _flagged_base(facts, tables)
+    flag_of = {"car_type": "_ct", "motor_type": "_mt", "pickup_office": "_po", "return_office": "_ro"}
+
+    def ok(n: int) -> Column:
+        need = _needs(n, "needed")
+        return reduce(lambda a, b: a & b, [F.col(flag_of[k]) for k, on in need.items() if on], F.lit(True))
+
+    gid_to_level = F.lit(None).cast("int")
+    for n in levels:
+        gid_to_level = F.when(F.grouping_id() == F.lit((1 << (MAX_LEVEL - n)) - 1), F.lit(n)).otherwise(gid_to_level)
+    grouped = base.groupingSets([[F.col(k) for k in level_keys(n)] for n in levels], *LEVEL_KEYS).agg(
+        gid_to_level.cast("int").alias("level"),
+        *[F.sum(F.when(ok(n), F.col("rental_days"))).alias(f"_d{n}") for n in levels],
+        *[F.count(F.when(ok(n), True)).alias(f"_c{n}") for n in levels])
+    pick_days = reduce(lambda acc, n: F.when(F.col("level") == n, F.col(f"_d{n}")).otherwise(acc), levels, F.lit(None))
+    pick_rows = reduce(lambda acc, n: F.when(F.col("level") == n, F.col(f"_c{n}")).otherwise(acc), levels, F.lit(0))
+    keep = reduce(lambda a, b: a | b, [
+        (F.col("level") == n) & reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in level_keys(n)])
+        for n in levels])
+    return (grouped.where(keep & (pick_rows > 0))
+            .select("level", *LEVEL_KEYS, F.coalesce(pick_days, F.lit(0)).cast("long").alias("rental_days")))
 
 
 def sorted_positions(df: DataFrame, keys: list[str], position: str = "position") -> DataFrame:
