@@ -155,6 +155,28 @@ def office_daily_activity(tables: RentalTables) -> DataFrame:
                       (F.col("returns") - F.col("pickups")).cast("long").alias("net"))
 
 
+def office_weekly_flow(tables: RentalTables) -> DataFrame:
+    """Per office and week (from Monday): pickups, returns, net inflow and running balance.
+
+    net = returns - pickups; balance sums net over the office's weeks up to
+    and including this one, so a falling balance shows an office that keeps
+    losing cars and needs transfers.  Events without an office or a time are
+    left out.  The running sum is partitioned by office, and an office has
+    one row per active week, so no partition grows with the event count.
+    """
+    def weekly(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(F.col("office_data_id").isNotNull() & F.col("date").isNotNull())
+                .groupBy("office_data_id", F.to_date(F.date_trunc("week", "date")).alias("week"))
+                .agg(F.count(F.lit(1)).alias(name)))
+    flows = (weekly(tables.rental_moment_data, "pickups")
+             .join(weekly(tables.delivery_moment_data, "returns"), ["office_data_id", "week"], "full")
+             .fillna(0, ["pickups", "returns"])
+             .withColumn("net", (F.col("returns") - F.col("pickups")).cast("long")))
+    upto = Window.partitionBy("office_data_id").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return flows.select("office_data_id", "week", F.col("pickups").cast("long"), F.col("returns").cast("long"),
+                        "net", F.sum("net").over(upto).cast("long").alias("balance"))
+
+
 def brand_month_days(tables: RentalTables) -> DataFrame:
     """Pairs and whole days by brand and pickup month (all joins); undated pickups left out."""
     p = (tables.rental_moment_data.where(F.col("date").isNotNull())
@@ -336,3 +358,8 @@ def negative_pairs_by_car(spark: SparkSession, path: str) -> DataFrame:
 def approx_pair_days_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Median, 90th and 99th percentile of whole days per pair, by car type (all joins)."""
     return pair_days_quantiles(read_parquet_tables(spark, path))
+
+
+def office_weekly_net_flow(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly pickups, returns, net inflow and running balance per office, to size car transfers."""
+    return office_weekly_flow(read_parquet_tables(spark, path))

@@ -182,3 +182,19 @@ SELECT car_type, CAST(max(total) AS BIGINT) AS pairs,
        CAST(min(days) FILTER (WHERE cum >= (99 * total + 99) // 100) AS BIGINT) AS p99
 FROM c GROUP BY 1
 """
+
+
+# Weekly pickups, returns, net inflow and running balance per office.
+OFFICE_WEEK_SQL = """
+WITH p AS (SELECT office_data_id, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS n FROM rental_moment_data
+           WHERE office_data_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT office_data_id, CAST(date_trunc('week', date) AS DATE) AS week, count(*) AS n FROM delivery_moment_data
+      WHERE office_data_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT office_data_id, week, coalesce(p.n, 0) AS pickups, coalesce(r.n, 0) AS returns,
+             coalesce(r.n, 0) - coalesce(p.n, 0) AS net
+      FROM p FULL JOIN r USING (office_data_id, week))
+SELECT office_data_id, week, CAST(pickups AS BIGINT) AS pickups, CAST(returns AS BIGINT) AS returns,
+       CAST(net AS BIGINT) AS net,
+       CAST(sum(net) OVER (PARTITION BY office_data_id ORDER BY week) AS BIGINT) AS balance
+FROM f
+"""

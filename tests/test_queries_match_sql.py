@@ -36,6 +36,7 @@ AGGREGATE_QUERIES = [
     (profiling.fleet_by_catalog, profiling_sql.FLEET_SQL),
     (profiling.days_by_office_pair, profiling_sql.OFFICE_PAIR_SQL),
     (profiling.pickups_per_office_day, profiling_sql.OFFICE_DAY_SQL),
+    (profiling.office_weekly_net_flow, profiling_sql.OFFICE_WEEK_SQL),
     (profiling.days_by_pickup_month, profiling_sql.BRAND_MONTH_SQL),
     (car_dimension_view, profiling_sql.CAR_DIMENSION_SQL),
     (reports.acc_table_1, level_sql.PUBLISHED_LEVEL_SQL[1]),
