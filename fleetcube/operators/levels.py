@@ -149,18 +149,6 @@ def level_totals(tables: RentalTables, level: int, joins: str = "all") -> DataFr
     return level_totals_from_facts(level_facts(tables, level, joins), tables, level, joins)
 
 
-def stack_levels(per_level: dict[int, DataFrame]) -> DataFrame:
-    """Stack level tables into (level, all seven keys, rental_days), later keys null."""
-    parts = []
-    for level, df in sorted(per_level.items()):
-        cols = [F.lit(level).cast("int").alias("level")]
-        for k in LEVEL_KEYS:
-            cols.append(F.col(k) if k in df.columns else F.lit(None).cast(LEVEL_KEY_TYPES[k]).alias(k))
-        cols.append(F.col("rental_days").cast("long").alias("rental_days"))
-        parts.append(df.select(*cols))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def level6_base(facts: DataFrame, tables: RentalTables) -> DataFrame:
     """Pair totals reduced to the seven keys (all joins), null keys kept."""
     return (keyed_pairs(facts, tables, MAX_LEVEL, "all")

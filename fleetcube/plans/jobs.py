@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from fleetcube.operators.levels import (
     keyed_pairs,
     level_facts,
-    level_totals_from_facts,
     needed_levels_from_facts,
     office_pair_facts,
     rollup_from_facts,
-    stack_levels,
 )
-from fleetcube.schemas import LEVEL_KEYS, PUBLISHED_LEVELS, level_keys
+from fleetcube.schemas import PUBLISHED_LEVELS, level_keys
 from fleetcube.session import require_checkpoint_dir
 from fleetcube.sources.sinks import Sink
 from fleetcube.sources.tables import RentalTables, read_parquet_tables, table_row_counts
