@@ -20,7 +20,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcube.llm.words import read_table, windows_equal, word_array
+from fleetcube.llm.words import read_table, windows_equal, word_hashes
 
 #: Words under a 1 are hashed; together the masks find any 13-word overlap with up to two replaced words.
 MASKS = ("1110111", "111001011", "1101000111")
@@ -61,39 +61,41 @@ def find_overlaps(
     several passes over the documents.
     """
     spans = [len(m) for m in masks]
-    items = (benchmark.select("item_id", word_array("text").alias("item_words")).distinct()
+    items = (benchmark.select("item_id", word_hashes("text").alias("item_words")).distinct()
              .where(F.size("item_words") >= min(spans))
              .withColumn("item_key", F.xxhash64("item_id", "item_words")))
     size = items.agg(F.coalesce(F.sum(F.size("item_words")), F.lit(0))).first()[0]
     blocks = max(1, ceil(size / block_words))
 
-    positions = (documents.select("doc_id", word_array("text").alias("words"))
-                 .select("doc_id", "words", F.posexplode("words").alias("at", "_word"))
+    positions = (documents.select("doc_id", word_hashes("text").alias("words"))
+                 .select("doc_id", "words", F.posexplode_outer("words").alias("at", "_word"))
                  .select("doc_id", "words", "at", F.explode(_seeds(F.col("words"), F.col("at"), masks)).alias("seed")))
 
     def search(block: int) -> DataFrame:
         part = items.where(F.pmod("item_key", F.lit(blocks)) == block)
-        seeds = (part.select("item_key", "item_words", F.posexplode("item_words").alias("item_at", "_word"))
+        seeds = (part.select("item_key", "item_words", F.posexplode_outer("item_words").alias("item_at", "_word"))
                  .select("item_key", "item_at", F.explode(_seeds(F.col("item_words"), F.col("item_at"), masks)).alias("seed"))
                  .where(F.col("seed").isNotNull()).distinct())
         hits = positions.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item_key")
         before = F.least(F.col("at"), F.col("item_at"), F.lit(flank))
         after = F.least(F.size("words") - F.col("at"), F.size("item_words") - F.col("item_at"), F.lit(max(spans) + flank))
-        return (hits.withColumn("before", before).withColumn("overlap_words", before + after)
-                .where(F.col("overlap_words") >= F.least(F.lit(min_words), F.size("item_words")))
-                .select("doc_id", "item_id", "overlap_words",
-                        (F.col("at") - F.col("before")).alias("doc_position"),
-                        (F.col("item_at") - F.col("before")).alias("item_position"),
-                        windows_equal(F.slice("words", F.col("at") - F.col("before") + 1, F.col("overlap_words")),
-                                      F.slice("item_words", F.col("item_at") - F.col("before") + 1, F.col("overlap_words")))
-                        .alias("equal_words"))
-                .where(F.col("equal_words") >= F.col("overlap_words") * F.lit(min_agreement)))
-
-    best = F.max(F.struct("equal_words", -F.col("overlap_words"), -F.col("doc_position"), -F.col("item_position")))
-    return (reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
-            .groupBy("doc_id", "item_id").agg(best.alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.col3")).alias("doc_position"), (-F.col("best.col4")).alias("item_position"),
-                    (-F.col("best.col2")).alias("overlap_words"), F.col("best.equal_words").alias("equal_words")))
+        return (hits.withColumn("before", before).withColumn("reach", before + after)
+                .where(F.col("reach") >= F.least(F.lit(min_words), F.size("item_words")))
+                .select("doc_id", "item_id",
+                        (F.col("at") - F.col("before")).alias("doc_position"), (F.col("item_at") - F.col("before")).alias("item_position"),
+                        F.slice("words", F.col("at") - F.col("before") + 1, F.col("reach")).alias("doc_part"),
+                        F.slice("item_words", F.col("item_at") - F.col("before") + 1, F.col("reach")).alias("item_part")))
+
+    # Agreement is judged while grouping: as a filter it would move into the join and make it compare every window there.
+    overlaps = (reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
+                .withColumn("equal_words", windows_equal(F.col("doc_part"), F.col("item_part")))
+                .withColumn("agrees", F.col("equal_words") >= F.size("item_part") * F.lit(min_agreement))
+                .withColumn("overlap", F.struct("equal_words", (-F.size("doc_part")).alias("shorter"),
+                                                (-F.col("doc_position")).alias("earlier"), (-F.col("item_position")).alias("item_earlier"))))
+    return (overlaps.groupBy("doc_id", "item_id").agg(F.max(F.when(F.col("agrees"), F.col("overlap"))).alias("best"))
+            .where(F.col("best").isNotNull())
+            .select("doc_id", "item_id", (-F.col("best.earlier")).alias("doc_position"), (-F.col("best.item_earlier")).alias("item_position"),
+                    (-F.col("best.shorter")).alias("overlap_words"), "best.equal_words"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

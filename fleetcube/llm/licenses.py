@@ -2,11 +2,13 @@
 
 A window of a few words slides over every text.  Its two-word shingles are
 reduced to MinHash values, and bands of two values each are looked up among the
-bands of the notices' own windows.  A window that equals one of a notice
-always collides, and one that shares 60 % of its shingles does so in four of
-five cases; a notice offers a window at every word.  Where a band matches,
-the share of the notice's shingles that the text around it really holds
-decides.
+bands of the notices' own windows.  Where a band matches, the share of the notice's
+shingles that the text around it really holds decides.
+
+A notice offers a window at every word, and equal windows always collide.  A
+replaced word breaks two shingles, so a notice of which 80 % is left has a
+whole window somewhere between its replaced words: it is found for certain.
+Bands also catch most windows that share only part of their shingles.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcube.llm.words import read_table, word_array
+from fleetcube.llm.words import read_table, word_hashes
 
 #: Public license notices: license name and a wording in common use.
 NOTICES = (
@@ -34,23 +36,26 @@ NOTICES = (
 
 #: Shingles in a window, and the seeds that turn one shingle hash into the values of each band.
 WINDOW = 4
-BANDS = ((0x1B873593CC9E2D51, 0x38495AB5A1E38B93), (0x52DCE729517CC1B7, 0x27220A951FE5884F),
-         (0x6C62272E07BB0142, 0x2545F4914F6CDD1D), (0x14057B7EF767814F, 0x5851F42D4C957F2D))
+BANDS = ((0x1B873593CC9E2D51, 0x38495AB5A1E38B93), (0x52DCE729517CC1B7, 0x27220A951FE5884F))
 
 
-def _shingles(words: Column) -> Column:
+def _shingles(hashes: Column) -> Column:
     """Hash of every two neighbouring words."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.zip_with(F.slice(hashes, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(hashes, 2, F.greatest(F.size(words), F.lit(1))),
-                      lambda a, b: F.xxhash64(a, b))
+    return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
+                       lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
 
 
-def _bands(shingles: str, at: str) -> Column:
-    """Band keys of the window of shingles from position ``at``; null where it reaches past the end."""
-    def least(seed: int) -> Column:
-        return F.least(*[F.get(shingles, F.col(at) + i).bitwiseXOR(F.lit(seed)) for i in range(WINDOW)])
-    return F.when(F.col(at) + WINDOW <= F.size(shingles),
-                  F.array(*[F.xxhash64(F.lit(n), *[least(seed) for seed in band]) for n, band in enumerate(BANDS)]))
+def _banded(texts: DataFrame, hashes: str, at: str) -> DataFrame:
+    """Every window of ``hashes`` once per band: adds its position ``at`` and its key ``band``."""
+    words = [F.col(f"_w{i}") for i in range(WINDOW + 1)]
+    shingles = [F.col(f"_s{i}") for i in range(WINDOW)]
+    keys = F.array(*[F.xxhash64(F.lit(n), *[F.least(*[s.bitwiseXOR(F.lit(seed)) for s in shingles]) for seed in band])
+                     for n, band in enumerate(BANDS)])
+    return (texts.select("*", F.posexplode_outer(hashes).alias(at, "_w0"))
+            .select("*", *[F.get(hashes, F.col(at) + i).alias(f"_w{i}") for i in range(1, WINDOW + 1)])
+            .where(words[-1].isNotNull())
+            .select(*texts.columns, at, *[F.xxhash64(a, b).alias(f"_s{i}") for i, (a, b) in enumerate(zip(words, words[1:]))])
+            .select(*texts.columns, at, F.explode(keys).alias("band")))
 
 
 def find_licenses(documents: DataFrame, notices: DataFrame, min_containment: float = 0.8) -> DataFrame:
@@ -66,19 +71,18 @@ def find_licenses(documents: DataFrame, notices: DataFrame, min_containment: flo
     five words are too short to be looked up.  Null and short texts hold none;
     documents that share an id are reported together.
     """
-    known = (notices.select("license", _shingles(word_array("notice")).alias("notice_shingles")).distinct()
-             .select("*", F.posexplode("notice_shingles").alias("notice_at", "_s"))
-             .select("license", "notice_shingles", "notice_at", F.explode(_bands("notice_shingles", "notice_at")).alias("band")))
-    placed = (documents.select("doc_id", _shingles(word_array("text")).alias("shingles"))
-              .select("doc_id", "shingles", F.posexplode("shingles").alias("at", "_s"))
-              .select("doc_id", "shingles", "at", F.explode(_bands("shingles", "at")).alias("band")))
-    start = F.greatest(F.col("at") - F.col("notice_at"), F.lit(0))
-    held = F.array_intersect("notice_shingles", F.slice("shingles", F.col("position") + 1, F.size("notice_shingles")))
-    return (placed.join(F.broadcast(known), "band").withColumn("position", start)
-            .select("doc_id", "license", "position", (F.size(held) / F.size(F.array_distinct("notice_shingles"))).alias("containment"))
-            .where(F.col("containment") >= min_containment)
+    known = _banded(notices.select("license", word_hashes("notice").alias("notice_words")).distinct(), "notice_words", "notice_at")
+    placed = _banded(documents.select("doc_id", word_hashes("text").alias("words")), "words", "at")
+    # The share is judged after grouping: as a filter it would move into the join and make it compare every window there.
+    return (placed.join(F.broadcast(known), "band")
+            .withColumn("position", F.greatest(F.col("at") - F.col("notice_at"), F.lit(0)))
+            .withColumn("around", F.slice("words", F.col("position") + 1, F.size("notice_words")))
+            .withColumn("wanted", F.array_distinct(_shingles(F.col("notice_words"))))
+            .withColumn("held", F.array_intersect("wanted", _shingles(F.col("around"))))
+            .select("doc_id", "license", "position", (F.size("held") / F.size("wanted")).alias("containment"))
             .groupBy("doc_id", "license").agg(F.max(F.struct("containment", (-F.col("position")).alias("back"))).alias("best"))
-            .select("doc_id", "license", (-F.col("best.back")).alias("position"), "best.containment"))
+            .select("doc_id", "license", (-F.col("best.back")).alias("position"), "best.containment")
+            .where(F.col("containment") >= min_containment))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
