@@ -40,8 +40,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 def measure(documents: DataFrame) -> DataFrame:
     """Counts and histograms of every document, each from its own row alone.
 
-    Returns ``document`` (the whole input row), the :data:`COUNTS`, and
-    ``char_counts`` and ``word_counts`` with one count per class or common word
+    Returns ``document`` (the whole input row), the :data:`COUNTS`,
+    ``n_chars``, and ``char_counts`` and ``word_counts`` with one count per class or common word
     and the rest last.  A null text counts as empty.
 
     Repeated 3-word windows are found by sorting: each window becomes one
@@ -73,7 +73,7 @@ def measure(documents: DataFrame) -> DataFrame:
                                            lambda h: F.size("_common") - F.size(F.array_remove("_common", h)))))
     return df.select(
         "document",
-        F.size("_hashes").cast("long").alias("n_words"),
+        F.size("_hashes").cast("long").alias("n_words"), F.length(text).alias("n_chars"),
         F.length("_solid").cast("long").alias("word_chars"),
         F.get("_classes", F.lit(CHARACTER_CLASSES.index(r"[#*$%&|<>]"))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -93,12 +93,11 @@ def language_references(measured: DataFrame) -> dict[str, dict[str, list[float]]
     the driver.  A language without any text has no reference.
     """
     def median_share(i: int) -> Column:
-        return F.percentile_approx(F.get("char_counts", F.lit(i)) / F.col("_chars"), 0.5, 1000)
+        return F.percentile_approx(F.get("char_counts", F.lit(i)) / F.col("n_chars"), 0.5, 1000)
 
     chars = F.array(*[median_share(i) for i in range(len(CHARACTER_CLASSES) + 2)])
     words = F.array(*[F.sum(F.get("word_counts", F.lit(i))) for i in range(len(_WORDS) + 1)])
     rows = (measured.where(F.col("document.lang").isin(*COMMON_WORDS) & (F.col("n_words") > 0))
-            .withColumn("_chars", F.aggregate("char_counts", F.lit(0), lambda s, n: s + n))
             .groupBy(F.col("document.lang").alias("lang")).agg(chars.alias("char_counts"), words.alias("word_counts"))
             .orderBy("lang").collect())
     return {r["lang"]: {c: [n / sum(r[c]) for n in r[c]] for c in ("char_counts", "word_counts")} for r in rows}
@@ -134,10 +133,8 @@ def judge(
     pass a stored table.
     """
     references = language_references(measured)
-    shares = measured
-    for c in ("char_counts", "word_counts"):
-        shares = (shares.withColumn("_total", F.aggregate(c, F.lit(0), lambda s, n: s + n))
-                  .withColumn(c.replace("counts", "shares"), F.transform(c, lambda n: n / F.greatest(F.col("_total"), F.lit(1)))))
+    shares = (measured.withColumn("char_shares", F.transform("char_counts", lambda n: n / F.greatest("n_chars", F.lit(1))))
+              .withColumn("word_shares", F.transform("word_counts", lambda n: n / F.greatest("n_words", F.lit(1)))))
     near = [F.struct(F.greatest(F.col(f"_c{i}") / max_char_distance, F.col(f"_w{i}") / max_word_distance),
                      F.col(f"_c{i}").alias("chars"), F.col(f"_w{i}").alias("words")) for i in range(len(references))]
     for i, r in enumerate(references.values()):
