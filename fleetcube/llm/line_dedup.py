@@ -46,7 +46,7 @@ def long_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     ``place`` is (doc_id, text_id, line_no), which also tells apart documents
     that share an id; ``line_id`` is a 64-bit hash of the line.
     """
-    return (documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    return (documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
             .withColumn("line", F.trim("raw")).where(F.length("line") >= min_chars)
             .select(F.struct("doc_id", "text_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "line"))
 
@@ -60,7 +60,7 @@ def near_pairs(lines: DataFrame, max_edits: int, broadcast_keys: int) -> DataFra
     true pairs.  The shared keys are broadcast up to ``broadcast_keys`` of
     them and shuffled beyond.
     """
-    keyed = (lines.withColumn("n", F.length("line")).select("line_id", "line", F.posexplode(_line_keys(max_edits)).alias("i", "key"))
+    keyed = (lines.withColumn("n", F.length("line")).select("line_id", "line", F.posexplode_outer(_line_keys(max_edits)).alias("i", "key"))
              .withColumn("indexed", F.col("i") <= max_edits).drop("i"))
     shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most"), F.max("indexed").alias("indexed"))
                    .where(F.col("indexed") & (F.col("least") != F.col("most"))).select("key"), "line-keys")
