@@ -45,13 +45,15 @@ def _matvec(a: DataFrame, x: DataFrame) -> DataFrame:
             .groupBy("i").agg(F.sum(F.col("v") * F.col("_x")).alias("v")))
 
 
-def flow_rank(tables: RentalTables, damping: float = 0.85, doublings: int = 8) -> DataFrame:
+def flow_rank(tables: RentalTables, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Fixed point of the damped random walk over the office flows.
 
     r(b) = (1 - d)/N + d * (sum_a r(a) w(a,b)/W(a) + sum_{a: W(a)=0} r(a)/N).
-    The step is affine, r -> c + M r, so it is composed with itself:
-    after k doublings the result equals 2**k plain iterations (256 by
-    default, leaving an error of about d**256).
+    What offices without outflow pass on reaches all offices alike, so it only
+    scales the result: r is proportional to the fixed point of y -> 1/N + d M y
+    and is normalised at the end.  That step is composed with itself, which
+    doubles the iterations it stands for, until no office changes by more than
+    ``tolerance``.
     """
     spark = tables.office_data.sparkSession
     require_checkpoint_dir(spark)
@@ -61,29 +63,21 @@ def flow_rank(tables: RentalTables, damping: float = 0.85, doublings: int = 8) -
         return spark.createDataFrame([], "office_data_id bigint, rank double")
     flows = office_flows(tables)
     out_w = flows.groupBy("src").agg(F.sum("weight").alias("_w"))
-    # M(b, a) = d * w(a, b) / W(a), or d / N for every b when a has no outflow.
-    linked = (flows.join(out_w, "src")
-              .select(F.col("dst").alias("i"), F.col("src").alias("j"),
-                      (F.lit(damping) * F.col("weight") / F.col("_w")).alias("v")))
-    dangling = nodes.join(out_w.withColumnRenamed("src", "id"), "id", "left_anti")
-    spread = (dangling.select(F.col("id").alias("j"))
-              .join(nodes.select(F.col("id").alias("i")), how="inner", on=F.lit(True))
-              .select("i", "j", F.lit(damping / n).alias("v")))
-    m = linked.unionByName(spread).groupBy("i", "j").agg(F.sum("v").alias("v")).checkpoint(eager=True)
-    c = nodes.select(F.col("id").alias("i"), F.lit((1.0 - damping) / n).alias("v")).checkpoint(eager=True)
-    for _ in range(doublings):
-        c_next = (c.unionByName(_matvec(m, c)).groupBy("i").agg(F.sum("v").alias("v"))).checkpoint(eager=True)
+    m = (flows.join(out_w, "src")
+         .select(F.col("dst").alias("i"), F.col("src").alias("j"),
+                 (F.lit(damping) * F.col("weight") / F.col("_w")).alias("v"))).checkpoint(eager=True)
+    y = nodes.select(F.col("id").alias("i"), F.lit(1.0 / n).alias("v")).checkpoint(eager=True)
+    change = 1.0
+    while change > tolerance:
+        step = _matvec(m, y).checkpoint(eager=True)
+        change = step.agg(F.coalesce(F.max("v"), F.lit(0.0))).first()[0]
+        y = y.unionByName(step).groupBy("i").agg(F.sum("v").alias("v")).checkpoint(eager=True)
         m = _matmul(m, m).checkpoint(eager=True)
-        c = c_next
-    start = nodes.select(F.col("id").alias("i"), F.lit(1.0 / n).alias("v"))
-    rank = (c.unionByName(_matvec(m, start)).groupBy("i").agg(F.sum("v").alias("v")))
-    total = rank.agg(F.sum("v")).first()[0]
-    return (nodes.join(rank.withColumnRenamed("i", "id"), "id", "left")
-            .select(F.col("id").alias("office_data_id"),
-                    (F.coalesce(F.col("v"), F.lit(0.0)) / F.lit(total)).alias("rank")))
+    total = y.agg(F.sum("v")).first()[0]
+    return y.select(F.col("i").alias("office_data_id"), (F.col("v") / F.lit(total)).alias("rank"))
 
 
-def flow_components(tables: RentalTables, max_rounds: int = 10_000) -> DataFrame:
+def flow_components(tables: RentalTables) -> DataFrame:
     """Connected components of offices linked by any pickup-return flow.
 
     Each office takes the smallest label among itself and its neighbours
@@ -97,7 +91,8 @@ def flow_components(tables: RentalTables, max_rounds: int = 10_000) -> DataFrame
              .unionByName(flows.select(F.col("dst").alias("a"), F.col("src").alias("b")))
              .distinct().checkpoint(eager=True))
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = (edges.join(labels.select(F.col("id").alias("b"), F.col("label").alias("_l")), "b")
                    .groupBy(F.col("a").alias("id")).agg(F.min("_l").alias("_l")))
         nxt = (labels.join(offered, "id", "left")
@@ -105,8 +100,6 @@ def flow_components(tables: RentalTables, max_rounds: int = 10_000) -> DataFrame
                .checkpoint(eager=True))
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("office_data_id"), F.col("label").alias("component"), "size")

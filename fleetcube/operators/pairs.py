@@ -124,7 +124,9 @@ def _count_greater(
     that receive the same running sum of that weight.
     """
     sums = {"_w": out, **(weights or {})}
-    items = items.withColumn("_b", bucket)
+    # Rows already lie by group after the joins that made them, which would satisfy
+    # the windows below and leave a hot group in one task; deal them out by bucket.
+    items = items.withColumn("_b", bucket).repartition(*group, "_b")
     above = Window.partitionBy(*group).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     pseudo = (items.groupBy(*group, "_b").agg(*[F.sum(w).alias(f"_n{w}") for w in sums])
               .select(*group, "_b",

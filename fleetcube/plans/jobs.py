@@ -75,8 +75,8 @@ def run_needed_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False
     """The alternative job: per level only the dimensions it needs, published through ``sink``."""
     require_checkpoint_dir(tables.rental_cars.sparkSession)
     facts = office_pair_facts(tables).checkpoint(eager=True)
-    pairs = (facts.join(tables.rental_cars.select("rental_car_id"), "rental_car_id")
-             .agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs")).first()["pairs"])
+    # A pair counts once its car has a known brand, which is all that level 1 needs.
+    pairs = keyed_pairs(facts, tables, 1, "needed").agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs")).first()["pairs"]
     levels = needed_levels_from_facts(facts, tables, PUBLISHED_LEVELS)
     publish_levels(levels, sink, pairs, allow_empty)
     return levels

@@ -117,3 +117,18 @@ def test_negative_pair_edges(spark):
         assert_same_rows(negative_pair_totals(p, r, key="car", direct_cost_ratio=ratio, max_direct_pairs=cap), want)
     rows = {row["car"]: row for row in want.collect()}
     assert rows[2]["negative_pairs"] == 0 and 3 not in rows
+
+
+def test_a_hot_car_is_dealt_out_by_bucket(spark):
+    """Without broadcast joins the running counts still start from a shuffle by bucket."""
+    events = spark.range(50).selectExpr("1L as rental_car_id", "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(int(id)) as ts")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = pair_totals(events, events, max_direct_pairs=0)
+        plan = totals._jdf.queryExecution().executedPlan().toString()
+        assert totals.collect()[0]["rental_days"] == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "_b#" in line]
+    assert len(dealt) >= 2

@@ -1,5 +1,6 @@
 """Reading by declared schema, publishing, and refusing to publish nothing."""
 
+import dataclasses
 import os
 
 import pytest
@@ -72,3 +73,13 @@ def test_stage_counts_flag_empty_stages(spark):
     assert rows["delivery_moment_data"] == (0, True)
     assert rows["pairs"] == (0, True)
     assert rows["rental_cars"] == (8, False)
+
+
+def test_needed_job_keeps_old_tables_when_no_brand_is_known(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "published")
+    tables = st.build(spark)
+    jobs.run_needed_joins(tables, parquet_sink(out))
+    emptied = dataclasses.replace(tables, trade_mark_type=tables.trade_mark_type.limit(0))
+    with pytest.raises(jobs.NothingToPublish):
+        jobs.run_needed_joins(emptied, parquet_sink(out))
+    assert spark.read.parquet(os.path.join(out, "acc_table_1")).agg(F.sum("rental_days")).first()[0] == 60
