@@ -134,20 +134,24 @@ def find_main_slots(read: DataFrame, min_text: float = 0.8, min_pages: float = 0
     return frame.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(depth.alias("depth"), "path")), asc=False)["path"].alias("slots"))
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     """The article text of every page.
 
     ``pages`` has a unique ``page_id``, ``url`` and ``html``; other columns are
     ignored.  Returns ``page_id``, ``url``, ``text`` (one line per block, white
     space within a block as single spaces; empty if none) and ``n_chars``.  A
     page without any slot of its host's template gives all text outside menus
-    and the like.  Pages with a null or odd url are taken as one host.
+    and the like.  Pages with a null or odd url are taken as one host.  The
+    slots of up to ``broadcast_hosts`` hosts go to the pages by broadcast, so that
+    no text is shuffled; those of more are joined by a shuffle.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1)), F.lit(""))
     schema = ("page_id long, url string, host string, blocks array<struct<path:string,text:string>>,"
               " elements array<struct<path:string,uses:long,chars:long>>")
     read = saved(pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(_read_pages, schema), "blocks")
-    slots = find_main_slots(read).withColumnRenamed("host", "_host")
+    slots = saved(find_main_slots(read).withColumnRenamed("host", "_host"), "slots")
+    if slots.count() <= broadcast_hosts:
+        slots = F.broadcast(slots)
     own = F.filter("slots", lambda s: F.exists("blocks", lambda b: F.concat(b["path"], F.lit(">")).startswith(F.concat(s, F.lit(">")))))
     placed = read.join(slots, F.col("host") == F.col("_host"), "left").withColumn("slot", F.coalesce(F.get(own, F.lit(0)), F.lit("")))
     kept = F.filter("blocks", lambda b: (F.col("slot") == "") | F.concat(b["path"], F.lit(">")).startswith(F.concat(F.col("slot"), F.lit(">"))))
