@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import zstandard
@@ -88,22 +89,27 @@ def measure_distance(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select(*[f.name for f in others], "text").mapInPandas(measure, ", ".join([*columns, "distance double"]))
 
 
-def train(labelled: DataFrame, max_toxic: int = 5_000, max_ordinary: int = 15_000, max_passages: int = 5_000,
-          min_contexts: int = 5, min_ratio: float = 10.0, ordinary_bytes: int = 16_384) -> ToxicityModel:
-    """Fit a model to documents with ``text`` and ``toxic`` (1 or 0; null rows are left out).
+def pick_labels(labels: DataFrame, max_toxic: int = 5_000, max_ordinary: int = 15_000) -> DataFrame:
+    """Up to so many labels of each kind to train on, picked by a hash of ``doc_id``; null labels are left out."""
+    return reduce(DataFrame.union, [
+        labels.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+        for kind, n in ((1, max_toxic), (0, max_ordinary))])
 
-    At most ``max_toxic`` and ``max_ordinary`` documents are used, picked by a
-    hash of the text, so equal texts count once.  A word enters the toxic
+
+def train(labelled: DataFrame, max_passages: int = 5_000, min_contexts: int = 5, min_ratio: float = 10.0,
+          ordinary_bytes: int = 16_384) -> ToxicityModel:
+    """Fit a model to a sample of documents with ``text`` and ``toxic`` (1 or 0; null rows are left out).
+
+    The sample, such as the one that :func:`pick_labels` bounds, is held in the
+    executors' memory; equal texts count once.  A word enters the toxic
     dictionary if toxic documents use it between ``min_contexts`` different
     pairs of neighbours and ``min_ratio`` times as often, for their length, as
     ordinary ones; the driver receives up to ``max_passages`` of them.
     Neighbours rather than uses are counted so that copied passages don't weigh
-    more.  Without toxic documents every distance is 0.
+    more.  Without toxic documents no document is predicted toxic.
     """
-    texts = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull()).withColumn("pick", F.xxhash64("text"))
-    picks = [texts.where(F.col("toxic") == label).select("pick").distinct().orderBy("pick").limit(n)
-             for label, n in ((1, max_toxic), (0, max_ordinary))]
-    sample = texts.join(picks[0].union(picks[1]).distinct(), "pick", "left_semi").dropDuplicates(["pick"]).select("text", "toxic").persist()
+    sample = (labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
+              .dropDuplicates(["text"]).select("text", "toxic").persist())
 
     used = (sample.select("toxic", F.split(F.lower("text"), _WORD_BREAK).alias("words"))
             .select("toxic", "words", F.posexplode_outer("words").alias("i", "word")).where(F.length("word") > 0)
@@ -142,8 +148,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones outside a held-out third."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train(documents.join(labels, "doc_id").select("text", "toxic"))
+    picked = pick_labels(read_table(spark, folder, "labels").where(~held_out))
+    model = train(documents.join(F.broadcast(picked), "doc_id").select("text", "toxic"))
 
     def score(frames: Iterator):
         for frame in frames:
