@@ -6,12 +6,6 @@ import pytest
 from fleetcube.session import build_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of the shared test tables: sf0.001, sf0.01, sf0.1 or odd."""
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="fleetcube-tests-")

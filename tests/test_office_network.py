@@ -4,7 +4,7 @@ import small_tables as st
 from fleetcube.operators import graph
 from fleetcube.sources.tables import read_parquet_tables
 
-from conftest import data_dir
+from data_folders import data_dir
 
 
 def plain_rank(flows, nodes, damping=0.85):

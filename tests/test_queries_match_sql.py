@@ -8,7 +8,7 @@ their output is the full pair set.
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from data_folders import data_dir
 
 from fleetcube.operators import audit_sql, audits, level_sql, profiling, profiling_sql
 from fleetcube.operators.dimensions import car_dimension_view

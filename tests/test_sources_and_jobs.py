@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import small_tables as st
-from conftest import data_dir
+from data_folders import data_dir
 from fleetcube.plans import jobs
 from fleetcube.sources import tables as T
 from fleetcube.sources.sinks import catalog_sink, parquet_sink
