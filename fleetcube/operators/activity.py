@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcube.sources.tables import RentalTables, read_parquet_tables
@@ -25,51 +25,61 @@ def daily_pickups(tables: RentalTables, until: datetime.date | None = None) -> D
             .agg(F.count(F.lit(1)).alias("pickups")))
 
 
-def forecast_pickups(tables: RentalTables, horizon: int = 28, weeks: int = 8,
+def forecast_pickups(tables: RentalTables, horizon: int = 28, half_life: int = 7, share_half_life: int = 180,
                      until: datetime.date | None = None) -> DataFrame:
     """Daily pickups per office for ``horizon`` days after the data ends.
 
-    A seasonal-naive model with a weekly season: each forecast day gets the
-    mean of that office's pickups on the same weekday over the last
-    ``weeks`` weeks (days without pickups count as zero).  ``until`` cuts the
+    A forecast is the network's daily level, times the office's share of all
+    pickups, times the weight of the weekday.  Each comes from the whole
+    history, with older days counting less: the level halves a day's weight
+    every ``half_life`` days and so follows the trend; shares and weekdays
+    change slowly and use ``share_half_life``, which keeps the forecast of a
+    quiet office from resting on its few latest pickups.  ``until`` cuts the
     history, which lets the forecast be scored on held-out days.
     """
     daily = daily_pickups(tables, until)
-    last = until or daily.agg(F.max("day")).first()[0]
+    first, latest = daily.agg(F.min("day"), F.max("day")).first()
     offices = tables.office_data.select("office_data_id").where(F.col("office_data_id").isNotNull()).distinct()
-    if last is None:
+    if first is None:
         return offices.select("office_data_id", F.lit(None).cast("date").alias("day"),
                               F.lit(0.0).alias("forecast_pickups")).limit(0)
-    first = last - datetime.timedelta(days=7 * weeks - 1)
-    window_days = (daily.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
-                   .groupBy("office_data_id", F.dayofweek("day").alias("dow"))
-                   .agg(F.sum("pickups").alias("_total")))
+    last = until or latest
+    n_days = (last - first).days + 1
+
+    def faded(days: int) -> Column:
+        return F.col("pickups") * F.pow(F.lit(0.5), F.datediff(F.lit(last), "day") / F.lit(days))
+
+    history = daily.select("office_data_id", F.dayofweek("day").alias("dow"),
+                           faded(half_life).alias("recent"), faded(share_half_life).alias("lasting"))
+    recent, lasting = history.agg(F.sum("recent"), F.sum("lasting")).first()
+    level = recent / sum(0.5 ** (age / half_life) for age in range(n_days))
+    shares = history.groupBy("office_data_id").agg((F.sum("lasting") / F.lit(lasting)).alias("_share"))
+    weekdays = history.groupBy("dow").agg((F.sum("lasting") * 7 / F.lit(lasting)).alias("_weekday"))
     days = (offices.select("office_data_id",
                            F.explode(F.sequence(F.lit(last + datetime.timedelta(days=1)),
                                                 F.lit(last + datetime.timedelta(days=horizon)))).alias("day"))
             .withColumn("dow", F.dayofweek("day")))
-    return (days.join(window_days, ["office_data_id", "dow"], "left")
-            .select("office_data_id", "day",
-                    (F.coalesce(F.col("_total"), F.lit(0)) / F.lit(float(weeks))).alias("forecast_pickups")))
+    return (days.join(shares, "office_data_id", "left").join(weekdays, "dow", "left")
+            .fillna({"_share": 0.0, "_weekday": 0.0 if n_days >= 7 else 1.0})
+            .select("office_data_id", "day", (F.lit(level) * F.col("_share") * F.col("_weekday")).alias("forecast_pickups")))
 
 
-def forecast_error(tables: RentalTables, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Hold out the last ``horizon`` days, forecast them, and report mean absolute errors.
+def forecast_error(tables: RentalTables, cut: datetime.date, horizon: int = 28, flat_days: int = 56) -> DataFrame:
+    """Forecast the ``horizon`` days after ``cut`` and compare each office's total with the actual one.
 
-    Columns: mae (the model) and mae_flat (a flat mean of the same weeks),
-    so the weekly season can be checked to help.
+    Columns: mae (mean absolute error of the model) and mae_flat (that of the
+    office's own mean over the last ``flat_days`` days).
     """
     daily = daily_pickups(tables)
-    last = daily.agg(F.max("day")).first()[0]
-    cut = last - datetime.timedelta(days=horizon)
-    fc = forecast_pickups(tables, horizon, weeks, until=cut)
-    actual = daily.where(F.col("day") > F.lit(cut))
-    flat = (daily.where((F.col("day") > F.lit(cut - datetime.timedelta(days=7 * weeks))) & (F.col("day") <= F.lit(cut)))
-            .groupBy("office_data_id").agg((F.sum("pickups") / F.lit(7.0 * weeks)).alias("_flat")))
-    scored = (fc.join(actual, ["office_data_id", "day"], "left").join(flat, "office_data_id", "left")
-              .fillna(0, ["pickups", "_flat"]))
-    return scored.agg(F.avg(F.abs(F.col("forecast_pickups") - F.col("pickups"))).alias("mae"),
-                      F.avg(F.abs(F.col("_flat") - F.col("pickups"))).alias("mae_flat"))
+    day, end = F.col("day"), cut + datetime.timedelta(days=horizon)
+    known = daily.groupBy("office_data_id").agg(
+        F.sum(F.when((day > F.lit(cut)) & (day <= F.lit(end)), F.col("pickups"))).alias("_actual"),
+        (F.sum(F.when((day > F.lit(cut - datetime.timedelta(days=flat_days))) & (day <= F.lit(cut)), F.col("pickups")))
+         * horizon / flat_days).alias("_flat"))
+    scored = (forecast_pickups(tables, horizon, until=cut).groupBy("office_data_id").agg(F.sum("forecast_pickups").alias("_model"))
+              .join(known, "office_data_id", "left").fillna(0, ["_actual", "_flat"]))
+    return scored.agg(F.avg(F.abs(F.col("_model") - F.col("_actual"))).alias("mae"),
+                      F.avg(F.abs(F.col("_flat") - F.col("_actual"))).alias("mae_flat"))
 
 
 def activity_profiles(tables: RentalTables) -> DataFrame:
