@@ -66,7 +66,8 @@ def near_pairs(lines: DataFrame, max_edits: int, broadcast_keys: int) -> DataFra
                    .where(F.col("indexed") & (F.col("least") != F.col("most"))).select("key"), "line-keys")
     if shared.count() <= broadcast_keys:
         shared = F.broadcast(shared)
-    matched = keyed.join(shared, "key").distinct()
+    # Stored, since both sides of the join below read it and keying every line is the dearest step.
+    matched = saved(keyed.join(shared, "key").distinct(), "keyed-lines")
     a = matched.select("key", F.col("line_id").alias("a"), F.col("line").alias("a_line"))
     b = matched.where("indexed").select("key", F.col("line_id").alias("b"), F.col("line").alias("b_line"))
     close = F.levenshtein("a_line", "b_line", max_edits) >= 0
