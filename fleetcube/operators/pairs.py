@@ -5,8 +5,8 @@ of that car: M pickups and N returns give M*N pairs.  A car with many events
 makes the pair set explode quadratically, so this module offers two forms:
 
 * :func:`pair_rows` lists the pairs themselves.  Cars whose pair count is
-  large are salted: their pickups are spread over several join tasks and
-  their returns copied to each, so no single task builds one car's pairs.
+  large are salted on both sides: blocks of pickups meet blocks of returns in
+  separate join tasks, so no single task builds one car's pairs.
 * :func:`pair_totals` sums whole days over the pairs of each
   (car, pickup facets, return facets) group *without* building pairs.  For a
   pickup ``p`` and return ``r`` with epoch day ``d`` and time of day ``t``::
@@ -60,27 +60,33 @@ def pair_rows(
 
     Both inputs keep all their columns (they must not share names other than
     ``key``).  Rows with a null key match nothing.  A key whose pair count
-    exceeds ``max_pairs_per_task`` is split into ``ceil(pairs / max)`` salt
-    buckets: each pickup row goes to one bucket (by a hash of its content, so
-    a recomputed task makes the same choice) and each return row to all.
+    exceeds ``max_pairs_per_task`` is laid out as a grid: its pickups are dealt
+    into blocks of about the square root of that limit (larger ones if it has
+    few returns), its returns likewise, and every pickup block meets every
+    return block in a task of its own.  A row's block follows from a hash of
+    its content, so a recomputed task makes the same choice, and a row is
+    copied once per block of the other side only.
     """
     p = pickups.where(F.col(key).isNotNull())
     r = returns.where(F.col(key).isNotNull())
-    fan = (p.groupBy(key).agg(F.count(F.lit(1)).alias("_np"))
-           .join(r.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key))
-    hot = (fan.withColumn("_salts", F.least(
-        F.col("_np"), F.ceil(F.col("_np") * F.col("_nr") / F.lit(max_pairs_per_task)).cast("long")))
-        .where(F.col("_salts") > 1).select(key, "_salts"))
-    p_cols = [c for c in p.columns]
-    ps = (p.join(hot, key, "left")
-          .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                      .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in p_cols]), F.col("_salts"))))
-          .drop("_salts"))
-    rs = (r.join(hot, key, "left")
-          .withColumn("_salt", F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0).cast("long")))
-                                         .otherwise(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))))
-          .drop("_salts"))
-    return ps.join(rs, [key, "_salt"]).drop("_salt")
+    side = F.lit(max_pairs_per_task ** 0.5)
+
+    def blocks(own: str, other: str) -> Column:
+        return F.ceil(F.col(own) / F.greatest(side, F.lit(max_pairs_per_task) / F.col(other))).cast("long")
+
+    hot = (p.groupBy(key).agg(F.count(F.lit(1)).alias("_np"))
+           .join(r.groupBy(key).agg(F.count(F.lit(1)).alias("_nr")), key)
+           .where(F.col("_np") * F.col("_nr") > max_pairs_per_task)
+           .select(key, blocks("_np", "_nr").alias("_p_block"), blocks("_nr", "_np").alias("_r_block")))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        one = F.lit(1).cast("long")
+        return (df.join(hot, key, "left")
+                .withColumn(own, F.pmod(F.xxhash64(*df.columns), F.coalesce(own, one)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, one) - 1))))
+
+    return (dealt(p, "_p_block", "_r_block").join(dealt(r, "_r_block", "_p_block"), [key, "_p_block", "_r_block"])
+            .drop("_p_block", "_r_block"))
 
 
 def event_pairs(cars: DataFrame, pickups: DataFrame, returns: DataFrame) -> DataFrame:
@@ -282,6 +288,32 @@ def pair_totals(
     return out.drop(*drop)
 
 
+# ---------------------------------------------------------------------------
+# Pairs up to a number of whole days
+# ---------------------------------------------------------------------------
+
+def pairs_within_days(pickups: DataFrame, returns: DataFrame, limits: DataFrame, group: str, key: str = CAR) -> DataFrame:
+    """Pairs of at most ``days`` whole days, for every (``group``, ``days``) row of ``limits``.
+
+    ``pickups`` has ``key``, a non-null ``ts`` and a ``weight`` (how many rows
+    it stands for); ``returns`` has these and ``group``.  Result columns:
+    ``group``, ``days`` and ``pairs``; a limit whose group has no return is
+    left out.  Whole days truncate toward zero, so they are at most ``x`` when
+    the pickup lies after ``return - (x + 1) days``, or, for a negative ``x``,
+    no earlier than ``return - x days``.  Either is one running count over the
+    car's pickups, so no pair is listed.
+    """
+    us, day = epoch_micros("ts"), F.lit(DAY_US)
+    anchors = pickups.select(key, us.alias("_k"), F.col("weight").cast("long").alias("_w"), F.lit(False).alias("_q"))
+    after = F.when(F.col("days") >= 0, us - (F.col("days") + 1) * day).otherwise(us - F.col("days") * day - 1)
+    queries = (returns.join(limits, group)
+               .select(key, after.alias("_k"), F.lit(0).cast("long").alias("_w"), F.lit(True).alias("_q"), group, "days", "weight"))
+    counted = _count_greater(anchors.unionByName(queries, allowMissingColumns=True), [key], ["_k"],
+                             _floor_div(F.col("_k"), DAY_US), "_later")
+    return (counted.where("_q").groupBy(group, "days")
+            .agg(F.sum(F.col("_later") * F.col("weight")).cast("long").alias("pairs")))
+
+
 # ---------------------------------------------------------------------------
 # Pairs whose return precedes the pickup
 # ---------------------------------------------------------------------------

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetcube.operators.dimensions import CAR, CATALOG_LABELS, car_dimension, office_names
 from fleetcube.operators.levels import level_facts, named_facts, pickups_of, returns_of
-from fleetcube.functions.durations import whole_days
-from fleetcube.operators.pairs import negative_pair_totals, pair_rows, pair_totals
+from fleetcube.operators.pairs import negative_pair_totals, pair_totals, pairs_within_days
+from fleetcube.session import require_checkpoint_dir
 from fleetcube.sources.tables import RentalTables, read_parquet_tables
 
 
@@ -207,50 +207,53 @@ def negative_pairs(tables: RentalTables) -> DataFrame:
                     (F.col("dated_pairs") * F.col("_k")).cast("long").alias("all_pairs")))
 
 
-def pair_days_histogram(tables: RentalTables) -> DataFrame:
-    """Pairs per (car type label, whole days), all joins, pairs with a null time left out.
+def pair_days_quantiles(tables: RentalTables, percents: tuple[int, ...] = (50, 90, 99), ways: int = 8) -> DataFrame:
+    """Per car type: pair count and the whole days at rank ceil(q * pairs) for each percent q.
 
-    Events are first collapsed to distinct (car, time) rows with a weight
-    (repeated rows, office rows, car rows), so the pair join sees each
-    timestamp pair once.  The salted join spreads a hot car's pairs over
-    many tasks, and each task sums them into its partial histogram at once,
-    so no pair is ever shuffled.
+    All joins; pairs with a null time are left out.  The ranks are exact and no
+    pair is listed: each quantile is searched between the shortest and longest
+    rental possible, cutting that range into ``ways`` parts a round by the
+    number of pairs up to each cut.  Four rounds cover ten years.  Events are
+    first collapsed to one weighted row per (car, time).
     """
+    require_checkpoint_dir(tables.rental_cars.sparkSession)
     offices = (tables.office_data.where(F.col("office_data_id").isNotNull())
                .groupBy("office_data_id").agg(F.count(F.lit(1)).alias("_o")))
     cars = car_dimension(tables).groupBy(CAR, "car_type").agg(F.count(F.lit(1)).alias("_k"))
 
-    def weighted(df: DataFrame, ts: str, w: str) -> DataFrame:
+    def weighted(df: DataFrame) -> DataFrame:
         return (df.where(F.col("date").isNotNull()).join(offices, "office_data_id")
-                .groupBy(CAR, F.col("date").alias(ts)).agg(F.sum("_o").alias(w)))
-
-    p = (weighted(tables.rental_moment_data, "_pts", "_wp").join(cars, CAR)
-         .select(CAR, "car_type", "_pts", (F.col("_wp") * F.col("_k")).alias("_wp")))
-    r = weighted(tables.delivery_moment_data, "_rts", "_wr")
-    return (pair_rows(p, r)
-            .groupBy("car_type", whole_days("_pts", "_rts").alias("whole_days"))
-            .agg(F.sum(F.col("_wp") * F.col("_wr")).cast("long").alias("pairs")))
-
-
-def pair_days_quantiles(tables: RentalTables, percents=(50, 90, 99)) -> DataFrame:
-    """Per car type: pair count and the whole days at rank ceil(q * pairs) for each percent q.
-
-    The ranks are exact: each value is read off the cumulative histogram of
-    :func:`pair_days_histogram`, whose size per car type is bounded by the
-    span of rental lengths in days, not by the number of pairs.
-    """
-    hist = pair_days_histogram(tables)
-    upto = Window.partitionBy("car_type").orderBy("whole_days").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (hist.withColumn("_cum", F.sum("pairs").over(upto))
-           .withColumn("_total", F.sum("pairs").over(Window.partitionBy("car_type"))))
-
-    def at_percent(q: int) -> Column:
-        # ceil(q * total / 100) in integer arithmetic.
-        rank = F.floor((F.col("_total") * F.lit(q) + F.lit(99)) / F.lit(100))
-        return F.min(F.when(F.col("_cum") >= rank, F.col("whole_days"))).cast("long").alias(f"p{q}")
-
-    return (cum.groupBy("car_type")
-            .agg(F.max("_total").cast("long").alias("pairs"), *[at_percent(q) for q in percents]))
+                .groupBy(CAR, F.col("date").alias("ts")).agg(F.sum("_o").alias("weight")))
+
+    p = weighted(tables.rental_moment_data).join(cars.select(CAR).distinct(), CAR).checkpoint(eager=True)
+    r = (weighted(tables.delivery_moment_data).join(cars, CAR)
+         .select(CAR, "ts", "car_type", (F.col("weight") * F.col("_k")).alias("weight"))).checkpoint(eager=True)
+
+    picked = p.groupBy(CAR).agg(F.sum("weight").alias("_p"))
+    totals = (r.groupBy(CAR, "car_type").agg(F.sum("weight").alias("_r")).join(picked, CAR)
+              .groupBy("car_type").agg(F.sum(F.col("_p") * F.col("_r")).cast("long").alias("pairs")))
+    first, last = p.select("ts").unionByName(r.select("ts")).agg(F.min("ts"), F.max("ts")).first()
+    span = (last - first).days + 1 if first else 0
+
+    # The quantile lies above ``low`` and at or below ``high``; ceil(q * pairs / 100) in integer arithmetic.
+    bounds = (totals.withColumn("percent", F.explode(F.array(*[F.lit(q) for q in percents])))
+              .select("car_type", "pairs", "percent", F.expr("(pairs * percent + 99) div 100").alias("rank"),
+                      F.lit(-span - 1).cast("long").alias("low"), F.lit(span).cast("long").alias("high"))).checkpoint(eager=True)
+    gap = 2 * span + 1
+    while gap > 1:
+        cuts = (bounds.withColumn("days", F.explode(F.array(*[
+            F.expr(f"low + (high - low) * {i} div {ways}") for i in range(1, ways)])))
+            .where((F.col("days") > F.col("low")) & (F.col("days") < F.col("high"))).select("car_type", "percent", "rank", "days"))
+        counts = pairs_within_days(p, r, cuts.select("car_type", "days").distinct(), "car_type")
+        reached = F.col("upto") >= F.col("rank")
+        moved = (cuts.join(counts.withColumnRenamed("pairs", "upto"), ["car_type", "days"]).groupBy("car_type", "percent")
+                 .agg(F.max(F.when(~reached, F.col("days"))).alias("_low"), F.min(F.when(reached, F.col("days"))).alias("_high")))
+        bounds = (bounds.join(moved, ["car_type", "percent"], "left")
+                  .select("car_type", "pairs", "percent", "rank", F.coalesce("_low", "low").alias("low"),
+                          F.coalesce("_high", "high").alias("high"))).checkpoint(eager=True)
+        gap = -(-gap // ways)
+    return (bounds.groupBy("car_type", "pairs")
+            .agg(*[F.max(F.when(F.col("percent") == q, F.col("high"))).alias(f"p{q}") for q in percents]))
 
 
 def shared_catalog_labels(tables: RentalTables) -> DataFrame:
@@ -269,7 +272,7 @@ def shared_catalog_labels(tables: RentalTables) -> DataFrame:
 
 def normal_label(col) -> "F.Column":
     """Trim, collapse inner white space to one space, lower-case; accents stay."""
-    return F.lower(F.regexp_replace(F.trim(F.regexp_replace(col, r"\s+", " ")), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(col, r"(?U)\s+", " ")))
 
 
 def label_variants(tables: RentalTables) -> DataFrame:
