@@ -4,8 +4,9 @@ A spaced seed is a mask over consecutive words: the words under its 1s are
 hashed, the others ignored, so a benchmark passage is still found when single
 words of it were replaced.  Every position of every document is hashed under
 each mask and looked up among the seeds of the benchmark.  Around each hit the
-two texts are laid side by side and compared word by word; an overlap counts
-when it is long enough and enough of its words agree.
+two texts are laid side by side and compared word by word; the overlap is the
+best stretch of them that is long enough and of which enough words agree, so the
+unrelated words around a quote don't count against it.
 
 The benchmark side is cut into blocks of bounded size and each block is
 broadcast, so the corpus is scanned in place and never shuffled; only verified
@@ -20,7 +21,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcube.llm.words import read_table, windows_equal, word_hashes
+from fleetcube.llm.words import read_table, word_hashes
 
 #: Words under a 1 are hashed; together the masks find any 13-word overlap with up to two replaced words.
 MASKS = ("1110111", "111001011", "1101000111")
@@ -34,6 +35,24 @@ def _seeds(words: Column, start: Column, masks: tuple[str, ...]) -> Column:
     return F.array(*[one(n, m) for n, m in enumerate(masks)])
 
 
+def _best_stretch(min_agreement: float) -> Column:
+    """The best stretch of a window as (equal_words, shorter, earlier); null if none agrees enough.
+
+    ``same`` lists the places of the window's equal words, ``reach`` is its
+    length and ``least`` that of the shortest stretch.  One more equal word at an
+    end never lowers the agreement, so the best stretch reaches from the start
+    of a run of equal words to the end of one, or is as short as allowed.
+    """
+    return F.expr(f"""
+        array_max(flatten(transform(
+            filter(transform(same, (x, i) -> struct(x, i)), (s, i) -> i = 0 or same[i - 1] < s.x - 1),
+            s -> transform(
+                filter(transform(same, (x, i) -> struct(x, i)), (e, i) -> i >= s.i and (i = size(same) - 1 or get(same, i + 1) > e.x + 1)),
+                e -> if(e.i - s.i + 1 >= greatest(e.x - s.x + 1, least) * {min_agreement!r}D,
+                        struct(e.i - s.i + 1 as equal_words, -greatest(e.x - s.x + 1, least) as shorter, -least(s.x, reach - least) as earlier),
+                        null)))))""")
+
+
 def find_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -48,9 +67,10 @@ def find_overlaps(
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored.  Around a seed hit the aligned texts
     are compared from ``flank`` words before it to ``flank`` words after it, as
-    far as both reach.  The overlap counts if it holds at least ``min_words``
-    words (or the whole item, if that is shorter but at least as long as the
-    shortest mask) and the share of equal words is at least ``min_agreement``.
+    far as both reach.  An overlap is a stretch of them that holds at least
+    ``min_words`` words (or the whole item, if that is shorter but at least as
+    long as the shortest mask) with a share of equal words of at least
+    ``min_agreement``.
 
     Returns one row per (doc_id, item_id) with ``doc_position`` and
     ``item_position`` (word offsets), ``overlap_words`` and ``equal_words`` of
@@ -80,19 +100,20 @@ def find_overlaps(
         before = F.least(F.col("at"), F.col("item_at"), F.lit(flank))
         after = F.least(F.size("words") - F.col("at"), F.size("item_words") - F.col("item_at"), F.lit(max(spans) + flank))
         return (hits.withColumn("before", before).withColumn("reach", before + after)
-                .where(F.col("reach") >= F.least(F.lit(min_words), F.size("item_words")))
-                .select("doc_id", "item_id",
+                .withColumn("least", F.least(F.lit(min_words), F.size("item_words"))).where(F.col("reach") >= F.col("least"))
+                .select("doc_id", "item_id", "reach", "least",
                         (F.col("at") - F.col("before")).alias("doc_position"), (F.col("item_at") - F.col("before")).alias("item_position"),
                         F.slice("words", F.col("at") - F.col("before") + 1, F.col("reach")).alias("doc_part"),
                         F.slice("item_words", F.col("item_at") - F.col("before") + 1, F.col("reach")).alias("item_part")))
 
     # Agreement is judged while grouping: as a filter it would move into the join and make it compare every window there.
     overlaps = (reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
-                .withColumn("equal_words", windows_equal(F.col("doc_part"), F.col("item_part")))
-                .withColumn("agrees", F.col("equal_words") >= F.size("item_part") * F.lit(min_agreement))
-                .withColumn("overlap", F.struct("equal_words", (-F.size("doc_part")).alias("shorter"),
-                                                (-F.col("doc_position")).alias("earlier"), (-F.col("item_position")).alias("item_earlier"))))
-    return (overlaps.groupBy("doc_id", "item_id").agg(F.max(F.when(F.col("agrees"), F.col("overlap"))).alias("best"))
+                .withColumn("same", F.expr("filter(transform(doc_part, (w, i) -> if(w = get(item_part, i), i, -1)), i -> i >= 0)"))
+                .withColumn("stretch", F.when(F.size("same") >= F.col("least") * F.lit(min_agreement), _best_stretch(min_agreement)))
+                .withColumn("overlap", F.struct("stretch.equal_words", "stretch.shorter",
+                                                (F.col("stretch.earlier") - F.col("doc_position")).alias("earlier"),
+                                                (F.col("stretch.earlier") - F.col("item_position")).alias("item_earlier"))))
+    return (overlaps.groupBy("doc_id", "item_id").agg(F.max(F.when(F.col("stretch").isNotNull(), F.col("overlap"))).alias("best"))
             .where(F.col("best").isNotNull())
             .select("doc_id", "item_id", (-F.col("best.earlier")).alias("doc_position"), (-F.col("best.item_earlier")).alias("item_position"),
                     (-F.col("best.shorter")).alias("overlap_words"), "best.equal_words"))

@@ -20,8 +20,3 @@ def word_array(text: str | Column) -> Column:
 def word_hashes(text: str | Column) -> Column:
     """A 64-bit hash of each word of :func:`word_array`."""
     return F.transform(word_array(text), lambda w: F.xxhash64(w))
-
-
-def windows_equal(a: Column, b: Column) -> Column:
-    """Number of positions at which two arrays of one length agree."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)

@@ -32,6 +32,15 @@ def test_overlaps_tolerate_replaced_words(spark, documents, words):
     assert decontaminate.find_overlaps(docs.limit(0), bench).count() == decontaminate.find_overlaps(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("start, length", [(20, 13), (17, 25), (0, 13), (46, 13)])
+def test_quotes_from_a_long_item_are_found(spark, documents, words, start, length):
+    item = words(1, 59).split()
+    quote = item[start:start + length]
+    docs = documents([words(2, 50) + " " + " ".join(quote) + " " + words(3, 50), words(2, 50) + " " + " ".join(quote[:9]) + " " + words(3, 50)])
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id int, text string")
+    assert rows(decontaminate.find_overlaps(docs, bench)) == [(0, 0, 50, start, length, length)]
+
+
 def test_counts_match_a_plain_version(documents):
     random.seed(3)
     texts = ODD + ["".join(random.choice(["a ", "b ", "c\n", "a b c ", "#* ", "\n", "\x0b", "é ", "\xa0"]) for _ in range(random.randint(1, 200)))
