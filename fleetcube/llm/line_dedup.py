@@ -40,14 +40,14 @@ def _line_keys(max_edits: int) -> Column:
     return F.array(*own, *looked_up)
 
 
-def long_lines(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Every line of ``min_chars`` or more characters, trimmed, with its place.
+def text_lines(documents: DataFrame) -> DataFrame:
+    """Every line with text, trimmed, with its place.
 
     ``place`` is (doc_id, text_id, line_no), which also tells apart documents
     that share an id; ``line_id`` is a 64-bit hash of the line.
     """
     return (documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "raw"))
-            .withColumn("line", F.trim("raw")).where(F.length("line") >= min_chars)
+            .where(F.btrim("raw", F.lit(" \t\v\f\r")) != "").withColumn("line", F.trim("raw"))
             .select(F.struct("doc_id", "text_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "line"))
 
 
@@ -79,16 +79,17 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 25
 
     ``documents`` has ``doc_id`` and ``text``; places are ordered by doc_id
     (null first), text and line number.  Lines are compared without leading and
-    trailing spaces; lines under ``min_chars`` characters are never reported,
-    since short ones repeat by chance.  Returns ``place`` of the repeated line
+    trailing spaces.  Equal lines of any length are reported; lines under
+    ``min_chars`` characters have no near ones, since a few edits turn one short
+    line into an unrelated other.  Returns ``place`` of the repeated line
     and ``original``, the place of the earliest line equal or near to it.  That
     line may itself nearly equal a still earlier one, so a chain of near lines
     keeps its first only.  Repeated rows of one document count as one place.
-    Null and empty texts have no lines.
+    Null and blank texts have no lines.
     """
-    lines = long_lines(documents, min_chars)
+    lines = text_lines(documents)
     groups = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    pairs = near_pairs(lines, max_edits, broadcast_keys)
+    pairs = near_pairs(lines.where(F.length("line") >= min_chars), max_edits, broadcast_keys)
     pairs = pairs.union(pairs.select("b", "a"))
     near = (pairs.join(groups.select(F.col("line_id").alias("a"), F.col("first").alias("a_first")), "a")
             .join(groups.select(F.col("line_id").alias("b"), F.col("first").alias("b_first")), "b")

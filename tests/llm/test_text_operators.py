@@ -104,11 +104,17 @@ def test_repeated_lines_go_and_the_first_stays(documents):
     notice = "All rights to this page are reserved by its owner."
     docs = documents([f"{notice}\nfirst", f"second\n{notice}\n\nend", notice, *ODD, "short\nshort"])
     left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert left == {0: f"{notice}\nfirst", 1: "second\n\nend", **{3 + i: t for i, t in enumerate(ODD)}, 8: "short\nshort"}
+    assert left == {0: f"{notice}\nfirst", 1: "second\n\nend", **{3 + i: t for i, t in enumerate(ODD)}, 8: "short"}
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_exactly(documents):
+    docs = documents(["All rights reserved.\n\n\t\n\r", "text\n All rights reserved. \n\n\t\n\r", "All rights reserved!"])
+    found = [(r["place"]["doc_id"], r["place"]["line_no"], r["original"]["doc_id"]) for r in line_dedup.repeated_lines(docs).collect()]
+    assert found == [(1, 1, 0)]
+
+
 def shingles(text):
     w = re.findall(r"[^\W_]+", (text or "").lower())
     return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
