@@ -39,11 +39,41 @@ _CONTAINERS = ("html", "body", "main", "article", "section", "div", "td")
 #: A new one of these closes an open paragraph or item of the same kind.
 _SELF_CLOSING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 
-#: Elements, and words in class, id or role, that mark menus, notices, adverts, forms and reader comments.
-_ASIDE = frozenset("head nav aside footer form button select".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|popup|modal|nav\w*|menu|"
-    r"breadcrumbs?|sidebar|footer|comments?|disqus|related|share|social|widget)(?:$|[\s_-])", re.I)
+#: Elements that always hold menus, controls and the like.
+_ASIDE = frozenset("head nav aside footer button select".split())
+#: Names in class, id or role that usually mark menus, notices, adverts and reader comments.
+_ASIDE_NAME = re.compile(
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|popup|modal|nav\w*|menu|"
+    r"breadcrumbs?|sidebar|footer|comments?|disqus|related|share|social|widget)(?:$|[_-])", re.I)
+#: Names that tell what an element has or is filed under, such as has-sidebar, comments-open or category-social.
+_STATE_NAME = re.compile(r"^(?:has|with|without|no|not|category|tag)[_-]|[_-](?:open|closed|enabled|disabled)$", re.I)
+#: Names of what may be longer than a short article beside it.
+_BESIDE_NAME = re.compile(r"(?:^|[_-])(?:comments?|disqus|cookies?|consent|newsletter|popup|modal)(?:$|[_-])", re.I)
+#: Characters from which a block counts as running text rather than a label or link.
+_RUNNING = 80
+
+
+def _true_asides(parents: list[int], beside: list[bool], texts: list[tuple[int, int]]) -> set[int]:
+    """Which of the elements that look like asides are such: those that don't hold most of the page's running text.
+
+    Element 0 stands for the rest of the page; ``texts`` has the innermost
+    such element and the length of every block.  Reader comments and notices
+    are taken for the article only if no other running text is left.
+    """
+    least = _RUNNING if any(n >= _RUNNING for _, n in texts) else 0
+    held = [0] * len(parents)
+    for mark, n in texts:
+        held[mark] += n if n >= least else 0
+    asides, kept = set(range(1, len(parents))), held[0]
+    while True:
+        larger = [m for m in asides if held[m] > kept and not (beside[m] and kept)]
+        if not larger:
+            return asides
+        mark = max(larger, key=lambda m: (not beside[m], held[m]))
+        while mark in asides:
+            asides.remove(mark)
+            kept += held[mark]
+            mark = parents[mark]
 
 
 def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], dict[str, list[int]]]:
@@ -53,8 +83,9 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], dict[str, list
     often it occurs and how many characters of those blocks it holds.
     """
     page = page or ""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    blocks: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
+    found_blocks: list[tuple[list[str], str, int]] = []
+    parents, beside = [0], [False]
     elements: dict[str, list[int]] = {"": [1, 0]}
     pieces: list[str] = []
 
@@ -62,9 +93,7 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], dict[str, list
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text and not stack[-1][2]:
-            blocks.append((stack[-1][1], text))
-            for _, path, _ in stack:
-                elements[path][1] += len(text)
+            found_blocks.append(([path for _, path, _, _ in stack], text, stack[-1][3]))
 
     def close(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -94,14 +123,26 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], dict[str, list
         if tag == "hr":
             continue
         names = " ".join(_NAMES.findall(found["rest"] or ""))
-        _, path, aside = stack[-1]
+        _, path, aside, mark = stack[-1]
         path = f"{path}>{tag}" + ("." + names.split()[0] if names.split() else "")
         page_header = tag == "header" and not re.search(r">(?:article|main)\b", path)
-        stack.append((tag, path, aside or page_header or tag in _ASIDE or (tag not in ("html", "body") and bool(_ASIDE_NAMES.search(names)))))
+        telling = [n for n in names.split() if _ASIDE_NAME.search(n) and not _STATE_NAME.search(n)]
+        if tag == "form" or (telling and tag not in ("html", "body")):
+            parents.append(mark)
+            beside.append(beside[mark] or any(map(_BESIDE_NAME.search, telling)))
+            mark = len(parents) - 1
+        stack.append((tag, path, aside or page_header or tag in _ASIDE, mark))
         elements.setdefault(path, [0, 0])[0] += 1
     if at < len(page):
         pieces.append(html.unescape(page[at:]))
     end_block()
+    asides = _true_asides(parents, beside, [(mark, len(text)) for _, text, mark in found_blocks])
+    blocks = []
+    for paths, text, mark in found_blocks:
+        if mark not in asides:
+            blocks.append((paths[-1], text))
+            for path in paths:
+                elements[path][1] += len(text)
     return blocks, elements
 
 

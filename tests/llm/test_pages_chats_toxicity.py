@@ -30,6 +30,15 @@ def test_article_text_without_its_surroundings(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_layout_names_and_forms_keep_the_article():
+    body = "A sentence of the article that runs on for a while. " * 4
+    side = "<div class='main-sidebar'><p>Latest posts</p></div><div class='comments'><p>" + "I liked it. " * 40 + "</p></div>"
+    for start, end in (("<article class='post has-sidebar'>", "</article>"), ("<div class='content sidebar'>", "</div>"),
+                       ("<div class='post comments-open category-social'>", "</div>"), ("<article class='post sponsored'>", "</article>")):
+        for page in (f"<body>{start}<p>{body}</p>{end}{side}</body>", f"<body><form id=all>{start}<p>{body}</p>{end}{side}</form></body>"):
+            assert [text for _, text in html_text.read_blocks(page)[0]] == [body.strip()], page
+
+
 def test_each_speaker_gets_a_perspective(spark):
     # Turns made up for this test.
     turns = spark.createDataFrame([(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 2, "bob", "Hello"), (1, 3, None, None),
