@@ -6,7 +6,9 @@ has an occurrence vector over the pages of its host; elements with equal
 vectors form a class.  Classes of elements that stand once on each of their
 pages, and nest in one another by path, are the template's frame.  Its
 innermost container that still holds nearly all running text is the slot with
-the article; menus, adverts and the like fill the other slots.
+the article; menus, adverts and the like fill the other slots.  Text outside the
+slot, such as a headline or lead, is kept too unless it is the template's own:
+the same on pages with different articles.
 
 A vector is kept as a hash summed over pages, so a host of any size is grouped
 without gathering its pages.
@@ -17,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -146,33 +149,52 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], dict[str, list
     return blocks, elements
 
 
+def _own_texts(blocks: list[tuple[str, str]]) -> dict[str, int]:
+    """A checksum per path of the text that stands directly in it."""
+    sums: dict[str, int] = {}
+    for path, text in blocks:
+        sums[path] = crc32(text.encode("utf-8", "replace"), sums.get(path, 0))
+    return sums
+
+
 def _read_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         read = [read_blocks(page) for page in frame.pop("html")]
+        own = [_own_texts(blocks) for blocks, _ in read]
         yield frame.assign(blocks=[[{"path": p, "text": t} for p, t in blocks] for blocks, _ in read],
-                           elements=[[{"path": p, "uses": n, "chars": c} for p, (n, c) in found.items()] for _, found in read])
+                           longest=[crc32(max((t for _, t in blocks), key=len, default="").encode("utf-8", "replace")) for blocks, _ in read],
+                           elements=[[{"path": p, "uses": n, "chars": c, "own": texts.get(p)} for p, (n, c) in found.items()]
+                                     for (_, found), texts in zip(read, own)])
 
 
 def find_main_slots(read: DataFrame, min_text: float = 0.8, min_pages: float = 0.05) -> DataFrame:
-    """Per host, the frame elements that hold the article: ``host`` and ``slots`` (paths, innermost first).
+    """Per host, the frame elements that hold the article: ``host``, ``slots`` (paths, innermost first) and ``fixed``.
 
     A path counts if it stands once on each page that has it, shares its
     occurrence vector with another element, occurs on ``min_pages`` of the
     host's pages or more, and holds ``min_text`` of their text outside menus
-    and the like.  A host with several templates has slots for each.
+    and the like.  A host with several templates has slots for each.  ``fixed``
+    lists the paths whose text is the template's own: the same on all pages that
+    have it, though their longest blocks differ.
     """
     elements = (read.withColumn("page_chars", F.element_at("elements", 1)["chars"])
-                .select("host", "page_id", "page_chars", F.explode("elements").alias("e"))
+                .select("host", "page_id", "page_chars", "longest", F.explode("elements").alias("e"))
                 .groupBy("host", F.col("e.path").alias("path"))
                 .agg(F.bit_xor(F.xxhash64("page_id", "e.uses")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("e.uses").alias("uses"),
-                     F.sum("e.chars").alias("chars"), F.sum("page_chars").alias("page_chars")))
+                     F.sum("e.chars").alias("chars"), F.sum("page_chars").alias("page_chars"),
+                     F.min("e.own").alias("own"), F.max("e.own").alias("other_own"),
+                     F.min(F.when(F.col("e.own").isNotNull(), F.col("longest"))).alias("longest"),
+                     F.max(F.when(F.col("e.own").isNotNull(), F.col("longest"))).alias("other_longest")))
     classes = elements.groupBy("host", "vector", "pages").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
     hosts = elements.where(F.col("path") == "").select("host", F.col("pages").alias("host_pages"))
     container = F.regexp_extract("path", r">(\w+)[^>]*$", 1).isin(*_CONTAINERS)
     frame = (elements.where((F.col("uses") == 1) & container & (F.col("chars") >= F.col("page_chars") * F.lit(min_text)) & (F.col("chars") > 0))
              .join(classes, ["host", "vector", "pages"]).join(hosts, "host").where(F.col("pages") >= F.col("host_pages") * F.lit(min_pages)))
     depth = F.length(F.regexp_replace("path", "[^>]", ""))
-    return frame.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(depth.alias("depth"), "path")), asc=False)["path"].alias("slots"))
+    slots = frame.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(depth.alias("depth"), "path")), asc=False)["path"].alias("slots"))
+    fixed = (elements.where((F.col("own") == F.col("other_own")) & (F.col("longest") != F.col("other_longest")))
+             .groupBy("host").agg(F.collect_list("path").alias("fixed")))
+    return slots.join(fixed, "host", "left").select("host", "slots", F.coalesce("fixed", F.array().cast("array<string>")).alias("fixed"))
 
 
 def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
@@ -187,15 +209,16 @@ def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataF
     no text is shuffled; those of more are joined by a shuffle.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1)), F.lit(""))
-    schema = ("page_id long, url string, host string, blocks array<struct<path:string,text:string>>,"
-              " elements array<struct<path:string,uses:long,chars:long>>")
+    schema = ("page_id long, url string, host string, blocks array<struct<path:string,text:string>>, longest long,"
+              " elements array<struct<path:string,uses:long,chars:long,own:long>>")
     read = saved(pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(_read_pages, schema), "blocks")
     slots = saved(find_main_slots(read).withColumnRenamed("host", "_host"), "slots")
     if slots.count() <= broadcast_hosts:
         slots = F.broadcast(slots)
     own = F.filter("slots", lambda s: F.exists("blocks", lambda b: F.concat(b["path"], F.lit(">")).startswith(F.concat(s, F.lit(">")))))
     placed = read.join(slots, F.col("host") == F.col("_host"), "left").withColumn("slot", F.coalesce(F.get(own, F.lit(0)), F.lit("")))
-    kept = F.filter("blocks", lambda b: (F.col("slot") == "") | F.concat(b["path"], F.lit(">")).startswith(F.concat(F.col("slot"), F.lit(">"))))
+    kept = F.filter("blocks", lambda b: (F.col("slot") == "") | F.concat(b["path"], F.lit(">")).startswith(F.concat(F.col("slot"), F.lit(">")))
+                    | ~F.array_contains("fixed", b["path"]))
     return (placed.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 

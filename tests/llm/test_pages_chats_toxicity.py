@@ -30,6 +30,15 @@ def test_article_text_without_its_surroundings(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_headline_and_lead_beside_the_body_stay(spark):
+    def page(i):
+        return (f"<html><body><div class=top>Our daily paper</div><article><h1>Head {i}</h1><p class=lead>Lead {i}</p>"
+                f"<div class=body><p>{f'Word{i} ' * 60}</p></div><section>End {i}</section></article></body></html>")
+    pages = spark.createDataFrame([(i, f"http://{'one' if i else 'single'}/{i}", page(i)) for i in range(5)], "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages).collect()}
+    assert texts == {i: ("" if i else "Our daily paper\n") + f"Head {i}\nLead {i}\n{(f'Word{i} ' * 60).strip()}\nEnd {i}" for i in range(5)}
+
+
 def test_layout_names_and_forms_keep_the_article():
     body = "A sentence of the article that runs on for a while. " * 4
     side = "<div class='main-sidebar'><p>Latest posts</p></div><div class='comments'><p>" + "I liked it. " * 40 + "</p></div>"
