@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on the
-passages that toxic documents use again and again and ordinary ones do not.
+Two zstandard dictionaries are made: one is trained on ordinary text, the other
+lists the single words that toxic documents use far more often than ordinary
+ones, so toxic phrases made of ordinary words are not found.
 Text that resembles a dictionary compresses better with it.  So every window of
 a document is compressed with both, and the bytes that the toxic dictionary
 saves beyond chance add up to the document's distance.  A threshold fitted to
