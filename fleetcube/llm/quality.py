@@ -127,7 +127,8 @@ def judge(
     ``max_repeat_share`` of their words in repeated 3-word windows.  Any other
     document is kept if it lies within both limits of some language, each limit
     widened by its allowance over the square root of ``n_words``.  The nearest language counts
-    whatever ``lang`` says, so a wrong or null label rejects nothing.  Null and
+    if ``lang`` is null or has a reference, so a wrong label among those rejects
+    nothing; documents in any other language are left to the base rules.  Null and
     empty texts fail the base rules; repeated rows are judged alike; without
     any reference the base rules decide alone.  ``measured`` is read twice, so
     pass a stored table.
@@ -145,10 +146,11 @@ def judge(
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * F.lit(max_repeat_share))
     within = ((F.col("char_distance") <= max_char_distance + char_allowance * spread)
               & (F.col("word_distance") <= max_word_distance + word_allowance * spread))
+    unknown = F.col("document.lang").isNotNull() & ~F.col("document.lang").isin(*references)
     return (shares.withColumn("_near", nearest)
             .select("document", *COUNTS, F.col("_near.chars").alias("char_distance"), F.col("_near.words").alias("word_distance"),
                     base.alias("base_failed"))
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True))))
+            .withColumn("kept", ~F.col("base_failed") & (F.coalesce(within, F.lit(True)) | unknown)))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:

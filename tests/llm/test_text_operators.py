@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcube.llm import decontaminate, licenses, line_dedup, mixing, near_duplicates, quality
 
@@ -67,6 +68,17 @@ def test_quality_keeps_prose_and_drops_odd_make_up(documents, words):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_languages_without_a_reference_are_left_to_the_counts(documents, words):
+    def text(i, common):
+        plain = re.sub(r"\d", lambda d: "abcdefghij"[int(d[0])], words(i, 120)).split()
+        return " ".join(random.choice(quality.COMMON_WORDS["en"]) if common and k % 2 else w for k, w in enumerate(plain))
+    random.seed(6)
+    english = documents([*[text(i, True) for i in range(20)], text(30, False)])
+    other = documents([text(30, False), "too short"], start=50).withColumn("lang", F.lit("it"))
+    ids = {r["doc_id"] for r in quality.keep_good(english.union(other)).collect()}
+    assert 50 in ids and not ids & {20, 51}
+
+
 def edits(a, b):
     line = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
