@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcube.schemas import INT_RANGES, PRIMARY_KEYS, REFERENCES, SOURCE_SCHEMAS, TABLE_NAMES, TEXT_LIMITS
-from fleetcube.sources.sinks import write_tagged
+from fleetcube.sources.sinks import Sink, version_sink
 from fleetcube.sources.tables import RentalTables, read_parquet_tables
 
 
@@ -140,17 +140,15 @@ def tag_rows(tables: RentalTables, name: str) -> DataFrame:
     return df.select(*cols, reason.alias("reason"))
 
 
-def quarantine_counts(tables: RentalTables) -> DataFrame:
-    """(table_name, reason, rows): quarantined rows per first broken rule, and clean rows."""
-    return _union([tag_rows(tables, name).groupBy("reason").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                   .select(F.lit(name).alias("table_name"), "reason", "rows") for name in TABLE_NAMES])
-
-
-def write_quarantine(tables: RentalTables, clean_root: str, quarantine_root: str) -> DataFrame:
-    """Write each table's clean rows (schema unchanged) and its quarantined rows with their reason."""
+def write_quarantine(tables: RentalTables, sink: Sink) -> None:
+    """Write each table's clean rows as ``valid_<table>``, schema unchanged, and the others with their reason as ``quarantined_<table>``."""
     for name in TABLE_NAMES:
-        write_tagged(tag_rows(tables, name), name, clean_root, quarantine_root)
-    return quarantine_counts(tables)
+        tagged = tag_rows(tables, name).persist()
+        try:
+            sink(f"valid_{name}", tagged.where(F.col("reason") == "clean").drop("reason"))
+            sink(f"quarantined_{name}", tagged.where(F.col("reason") != "clean"))
+        finally:
+            tagged.unpersist()
 
 
 def audit_not_null(spark: SparkSession, path: str) -> DataFrame:
@@ -174,10 +172,16 @@ def audit_type_bounds(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, path: str) -> DataFrame:
-    """All declared-constraint violations in one table."""
-    return quality_report(read_parquet_tables(spark, path))
+    """All declared-constraint violations, published as table ``data_quality_report``."""
+    version_sink(spark)("data_quality_report", quality_report(read_parquet_tables(spark, path)))
+    return spark.table("data_quality_report")
 
 
 def quarantine_bad_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Per table, clean rows and quarantined rows by the first rule they break."""
-    return quarantine_counts(read_parquet_tables(spark, path))
+    """Publish clean and quarantined rows of every table; return their numbers by the first rule broken."""
+    write_quarantine(read_parquet_tables(spark, path), version_sink(spark))
+    clean = [spark.table(f"valid_{name}").agg(F.count(F.lit(1)).alias("rows")).where("rows > 0")
+             .select(F.lit(name).alias("table_name"), F.lit("clean").alias("reason"), "rows") for name in TABLE_NAMES]
+    broken = [spark.table(f"quarantined_{name}").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("table_name"), "reason", "rows") for name in TABLE_NAMES]
+    return _union(clean + broken)

@@ -69,28 +69,26 @@ def _needs(level: int, joins: str) -> dict[str, bool]:
 def level_facts(tables: RentalTables, level: int, joins: str = "all") -> DataFrame:
     """The cheapest pair totals that still decide one level in one join mode.
 
-    Office validity is applied to the events before pairing, and an office
-    is kept as an id facet only when the mode needs it, so low levels of the
-    needed-joins mode do no per-office work at all.  Pass the result through
-    :func:`named_facts` (or the level functions) to get office names.
+    An office that the level shows stays an id; names are joined after the
+    pairs are summed, on far fewer rows, and that join also multiplies by
+    repeated office rows.  An office that must exist but isn't shown only
+    selects events (and multiplies them likewise), so low levels are paired
+    without any work per office.  Pass the result through :func:`named_facts`
+    (or the level functions) to get office names.
     """
     _check_mode(joins)
     level_keys(level)
     need = _needs(level, joins)
-    p, r = pickups_of(tables), returns_of(tables)
-    pk, rk = [], []
-    # Events at unknown offices are dropped before pairing (a semi-join on the
-    # id).  A needed office stays an id facet; names are joined after the pairs
-    # are summed, on far fewer rows, and that join also carries the
-    # multiplicity of repeated office rows.
-    if need["pickup_office"]:
-        p = p.join(office_ids(tables, "pickup_office_id"), "pickup_office_id", "left_semi")
-        pk = ["pickup_office_id"]
-    if need["return_office"]:
-        r = r.join(office_ids(tables, "return_office_id"), "return_office_id", "left_semi")
-        rk = ["return_office_id"]
-    return pair_totals(p.drop(*[c for c in ("pickup_office_id",) if c not in pk]),
-                       r.drop(*[c for c in ("return_office_id",) if c not in rk]), pk, rk)
+
+    def side(events: DataFrame, office: str, shown: bool) -> tuple[DataFrame, list[str]]:
+        needed = need[office.removesuffix("_id")]
+        if needed:
+            events = events.join(office_ids(tables, office), office, "left_semi" if shown else "inner")
+        return (events, [office]) if needed and shown else (events.drop(office), [])
+
+    p, pk = side(pickups_of(tables), "pickup_office_id", level >= 5)
+    r, rk = side(returns_of(tables), "return_office_id", level >= 6)
+    return pair_totals(p, r, pk, rk)
 
 
 def office_ids(tables: RentalTables, name: str) -> DataFrame:
@@ -155,7 +153,7 @@ def level6_base(facts: DataFrame, tables: RentalTables) -> DataFrame:
             .groupBy(*LEVEL_KEYS).agg(F.sum("pairs").alias("pairs"), F.sum("rental_days").alias("rental_days")))
 
 
-def rollup_base(base: DataFrame, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+def rollup_base(base: DataFrame, levels=(1, 2, 3, 4, 5, 6), sums=("rental_days",)) -> DataFrame:
     """Stack the requested levels from a seven-key table with one GROUPING SETS pass.
 
     A key rolled up is told apart from a null in the data by
@@ -170,8 +168,8 @@ def rollup_base(base: DataFrame, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
         gid_to_level = F.when(F.grouping_id() == F.lit((1 << (MAX_LEVEL - n)) - 1), F.lit(n)).otherwise(gid_to_level)
     grouped = (base.groupingSets([[F.col(k) for k in level_keys(n)] for n in levels], *LEVEL_KEYS)
                .agg(gid_to_level.cast("int").alias("level"),
-                    F.coalesce(F.sum("rental_days"), F.lit(0)).cast("long").alias("rental_days"))
-               .select("level", *LEVEL_KEYS, "rental_days"))
+                    *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums])
+               .select("level", *LEVEL_KEYS, *sums))
     keep = reduce(lambda a, b: a | b, [
         (F.col("level") == n) & reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in level_keys(n)])
         for n in levels])

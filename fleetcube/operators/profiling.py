@@ -207,14 +207,14 @@ def negative_pairs(tables: RentalTables) -> DataFrame:
                     (F.col("dated_pairs") * F.col("_k")).cast("long").alias("all_pairs")))
 
 
-def pair_days_quantiles(tables: RentalTables, percents: tuple[int, ...] = (50, 90, 99), ways: int = 8) -> DataFrame:
+def pair_days_quantiles(tables: RentalTables, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per car type: pair count and the whole days at rank ceil(q * pairs) for each percent q.
 
-    All joins; pairs with a null time are left out.  The ranks are exact and no
-    pair is listed: each quantile is searched between the shortest and longest
-    rental possible, cutting that range into ``ways`` parts a round by the
-    number of pairs up to each cut.  Four rounds cover ten years.  Events are
-    first collapsed to one weighted row per (car, time).
+    All joins; pairs with a null time are left out.  The ranks are exact.
+    Events are counted per car and day first, so that even a car with very
+    many events has few days to pair.  Whole days differ from the calendar days
+    between two events by one at most, which leaves two candidates for each
+    quantile; one count of the pairs up to the lower one decides.
     """
     require_checkpoint_dir(tables.rental_cars.sparkSession)
     offices = (tables.office_data.where(F.col("office_data_id").isNotNull())
@@ -229,31 +229,25 @@ def pair_days_quantiles(tables: RentalTables, percents: tuple[int, ...] = (50, 9
     r = (weighted(tables.delivery_moment_data).join(cars, CAR)
          .select(CAR, "ts", "car_type", (F.col("weight") * F.col("_k")).alias("weight"))).checkpoint(eager=True)
 
-    picked = p.groupBy(CAR).agg(F.sum("weight").alias("_p"))
-    totals = (r.groupBy(CAR, "car_type").agg(F.sum("weight").alias("_r")).join(picked, CAR)
-              .groupBy("car_type").agg(F.sum(F.col("_p") * F.col("_r")).cast("long").alias("pairs")))
-    first, last = p.select("ts").unionByName(r.select("ts")).agg(F.min("ts"), F.max("ts")).first()
-    span = (last - first).days + 1 if first else 0
-
-    # The quantile lies above ``low`` and at or below ``high``; ceil(q * pairs / 100) in integer arithmetic.
-    bounds = (totals.withColumn("percent", F.explode(F.array(*[F.lit(q) for q in percents])))
-              .select("car_type", "pairs", "percent", F.expr("(pairs * percent + 99) div 100").alias("rank"),
-                      F.lit(-span - 1).cast("long").alias("low"), F.lit(span).cast("long").alias("high"))).checkpoint(eager=True)
-    gap = 2 * span + 1
-    while gap > 1:
-        cuts = (bounds.withColumn("days", F.explode(F.array(*[
-            F.expr(f"low + (high - low) * {i} div {ways}") for i in range(1, ways)])))
-            .where((F.col("days") > F.col("low")) & (F.col("days") < F.col("high"))).select("car_type", "percent", "rank", "days"))
-        counts = pairs_within_days(p, r, cuts.select("car_type", "days").distinct(), "car_type")
-        reached = F.col("upto") >= F.col("rank")
-        moved = (cuts.join(counts.withColumnRenamed("pairs", "upto"), ["car_type", "days"]).groupBy("car_type", "percent")
-                 .agg(F.max(F.when(~reached, F.col("days"))).alias("_low"), F.min(F.when(reached, F.col("days"))).alias("_high")))
-        bounds = (bounds.join(moved, ["car_type", "percent"], "left")
-                  .select("car_type", "pairs", "percent", "rank", F.coalesce("_low", "low").alias("low"),
-                          F.coalesce("_high", "high").alias("high"))).checkpoint(eager=True)
-        gap = -(-gap // ways)
-    return (bounds.groupBy("car_type", "pairs")
-            .agg(*[F.max(F.when(F.col("percent") == q, F.col("high"))).alias(f"p{q}") for q in percents]))
+    def daily(df: DataFrame, side: str, *keys: str) -> DataFrame:
+        return df.groupBy(CAR, *keys, F.to_date("ts").alias(f"{side}_day")).agg(F.sum("weight").alias(f"{side}_n"))
+
+    by_days = (daily(p, "p").join(daily(r, "r", "car_type"), CAR)
+               .groupBy("car_type", F.date_diff("r_day", "p_day").cast("long").alias("apart"))
+               .agg(F.sum(F.col("p_n") * F.col("r_n")).alias("n")))
+    group = Window.partitionBy("car_type")
+    reached = (by_days.withColumn("pairs", F.sum("n").over(group)).withColumn("upto", F.sum("n").over(group.orderBy("apart")))
+               .withColumn("percent", F.explode(F.array(*[F.lit(q) for q in percents])))
+               # ceil(percent * pairs / 100) in whole numbers
+               .withColumn("rank", F.expr("(pairs * percent + 99) div 100"))
+               .where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank"))))
+    apart = F.col("apart")
+    bounds = reached.select("car_type", "pairs", "percent", "rank", F.when(apart > 0, apart - 1).otherwise(apart).alias("days"),
+                            F.when(apart < 0, apart + 1).otherwise(apart).alias("else_days")).checkpoint(eager=True)
+    counts = pairs_within_days(p, r, bounds.select("car_type", "days").distinct(), "car_type").withColumnRenamed("pairs", "within")
+    value = F.when(F.col("within") >= F.col("rank"), F.col("days")).otherwise(F.col("else_days"))
+    return (bounds.join(counts, ["car_type", "days"], "left").groupBy("car_type", "pairs")
+            .agg(*[F.max(F.when(F.col("percent") == q, value)).alias(f"p{q}") for q in percents]))
 
 
 def shared_catalog_labels(tables: RentalTables) -> DataFrame:

@@ -22,7 +22,7 @@ from fleetcube.operators.levels import (
 )
 from fleetcube.schemas import PUBLISHED_LEVELS, level_keys
 from fleetcube.session import require_checkpoint_dir
-from fleetcube.sources.sinks import Sink
+from fleetcube.sources.sinks import Sink, version_sink
 from fleetcube.sources.tables import RentalTables, read_parquet_tables, table_row_counts
 
 
@@ -46,8 +46,8 @@ def counted_pairs(facts: DataFrame, tables: RentalTables, joins: str) -> DataFra
     return keyed_pairs(facts, tables, 6, joins).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"))
 
 
-def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool = False) -> None:
-    """Write level n of a stacked table as ``acc_table_n`` (its keys, then rental_days).
+def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool = False) -> DataFrame:
+    """Write level n of a stacked table as ``acc_table_n`` (its keys, then rental_days), and return the stacked table.
 
     The stacked table is checkpointed first so that all six tables come from
     one computation; a rerun after a stop rewrites all six.
@@ -59,6 +59,7 @@ def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool
     for n in PUBLISHED_LEVELS:
         keys = level_keys(n)
         sink(f"acc_table_{n}", snapshot.where(F.col("level") == n).select(*keys, "rental_days"))
+    return snapshot
 
 
 def run_all_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -> DataFrame:
@@ -67,8 +68,7 @@ def run_all_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -
     facts = level_facts(tables, 6, "all").checkpoint(eager=True)
     pairs = counted_pairs(facts, tables, "all").first()["pairs"]
     levels = rollup_from_facts(facts, tables, PUBLISHED_LEVELS)
-    publish_levels(levels, sink, pairs, allow_empty)
-    return levels
+    return publish_levels(levels, sink, pairs, allow_empty)
 
 
 def run_needed_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -> DataFrame:
@@ -78,8 +78,7 @@ def run_needed_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False
     # A pair counts once its car has a known brand, which is all that level 1 needs.
     pairs = keyed_pairs(facts, tables, 1, "needed").agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs")).first()["pairs"]
     levels = needed_levels_from_facts(facts, tables, PUBLISHED_LEVELS)
-    publish_levels(levels, sink, pairs, allow_empty)
-    return levels
+    return publish_levels(levels, sink, pairs, allow_empty)
 
 
 def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:
@@ -120,13 +119,13 @@ def stage_row_counts_of(tables: RentalTables) -> DataFrame:
 # Query entry points taking (spark, path to the folder of source tables).
 
 def rental_days_all_joins(spark: SparkSession, path: str) -> DataFrame:
-    """Six levels of total whole rental days, every dimension required."""
-    return all_joins_levels(read_parquet_tables(spark, path))
+    """Six levels of total whole rental days, every dimension required, published as acc_table_1 to 6."""
+    return run_all_joins(read_parquet_tables(spark, path), version_sink(spark))
 
 
 def rental_days_needed_joins(spark: SparkSession, path: str) -> DataFrame:
-    """Six levels of total whole rental days, each level joining only what it shows."""
-    return needed_joins_levels(read_parquet_tables(spark, path))
+    """Six levels of total whole rental days, each level joining only what it shows, published as acc_table_1 to 6."""
+    return run_needed_joins(read_parquet_tables(spark, path), version_sink(spark))
 
 
 def join_mode_reconciliation(spark: SparkSession, path: str) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcube.operators import levels as L
+from fleetcube.sources.sinks import version_sink
 from fleetcube.sources.tables import read_parquet_tables
 
 
 def published_level(spark: SparkSession, path: str, level: int) -> DataFrame:
-    """``acc_table_<level>``: total whole rental days by the level's keys (all joins)."""
-    return L.level_totals(read_parquet_tables(spark, path), level, "all")
+    """Total whole rental days by the level's keys (all joins), published as table ``acc_table_<level>``."""
+    version_sink(spark)(f"acc_table_{level}", L.level_totals(read_parquet_tables(spark, path), level, "all"))
+    return spark.table(f"acc_table_{level}")
 
 
 def acc_table_1(spark: SparkSession, path: str) -> DataFrame:

@@ -62,6 +62,18 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Rental agreements: one row per saved revision; the highest revision_id of a rental is its current state.
+AGREEMENTS = "rental_agreements"
+AGREEMENTS_SCHEMA = T.StructType([
+    T.StructField("revision_id", T.LongType()),
+    T.StructField("rental_id", T.LongType()),
+    T.StructField("rental_car_id", T.LongType()),
+    T.StructField("departure_office_id", T.LongType()),
+    T.StructField("departure_date", T.TimestampNTZType()),
+    T.StructField("entrance_office_id", T.LongType()),
+    T.StructField("entrance_date", T.TimestampNTZType()),
+])
+
 # Catalog table -> its id column; the three catalogs share one layout.
 CATALOGS: dict[str, str] = {
     "trade_mark_type": "trade_mark_type_id",
@@ -143,17 +155,3 @@ def level_keys(level: int) -> list[str]:
     if not isinstance(level, int) or isinstance(level, bool) or not 0 <= level <= MAX_LEVEL:
         raise ValueError(f"level must be an integer from 0 to {MAX_LEVEL}, got {level!r}")
     return list(LEVEL_KEYS[: level + 1])
-
-
-def published_schema(level: int) -> T.StructType:
-    """Schema of published table ``acc_table_<level>``: keys, then rental_days."""
-    fields = [T.StructField(k, LEVEL_KEY_TYPES[k]) for k in level_keys(level)]
-    fields.append(T.StructField("rental_days", T.LongType()))
-    return T.StructType(fields)
-
-
-STACKED_LEVELS_SCHEMA = T.StructType(
-    [T.StructField("level", T.IntegerType())]
-    + [T.StructField(k, LEVEL_KEY_TYPES[k]) for k in LEVEL_KEYS]
-    + [T.StructField("rental_days", T.LongType())]
-)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,20 +32,6 @@ def build_session(master: str | None = None, app_name: str = "fleetcube", **conf
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    The setting must be present: lineage is cut by writing to storage every
-    executor can reach, never to a machine-local folder.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return value
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set."""
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -58,11 +42,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return value
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run."""
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
-
-
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder to cut lineage in.
 

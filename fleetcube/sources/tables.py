@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcube.schemas import SOURCE_SCHEMAS, TABLE_NAMES
+from fleetcube.schemas import AGREEMENTS, AGREEMENTS_SCHEMA, SOURCE_SCHEMAS, TABLE_NAMES
 
 # Source type -> declared types it may be widened to without loss.
 _SAFE_WIDENING: dict[type, tuple[type, ...]] = {
@@ -31,7 +31,7 @@ class SchemaMismatch(ValueError):
 
 def bind_declared(df: DataFrame, table: str) -> DataFrame:
     """Select a table's declared columns by name, in declared order, at declared types."""
-    declared = SOURCE_SCHEMAS[table]
+    declared = AGREEMENTS_SCHEMA if table == AGREEMENTS else SOURCE_SCHEMAS[table]
     actual = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:
@@ -92,6 +92,11 @@ def read_parquet_tables(spark: SparkSession, path: str) -> RentalTables:
     return read_tables(lambda name: spark.read.parquet(f"{root}/{name}.parquet"))
 
 
+def read_agreements(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``<path>/rental_agreements.parquet``: every saved revision of every rental."""
+    return bind_declared(spark.read.parquet(f"{path.rstrip('/')}/{AGREEMENTS}.parquet"), AGREEMENTS)
+
+
 def read_jdbc_tables(
     spark: SparkSession,
     url: str,

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("rental_cars", "rental_moment_data", "delivery_moment_data", "office_data",
-          "trade_mark_type", "car_type", "motor_type")
+          "trade_mark_type", "car_type", "motor_type", "rental_agreements")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
