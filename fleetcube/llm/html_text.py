@@ -51,7 +51,10 @@ _ASIDE_NAME = re.compile(
 #: Names that tell what an element has or is filed under, such as has-sidebar, comments-open or category-social.
 _STATE_NAME = re.compile(r"^(?:has|with|without|no|not|category|tag)[_-]|[_-](?:open|closed|enabled|disabled)$", re.I)
 #: Names of what may be longer than a short article beside it.
-_BESIDE_NAME = re.compile(r"(?:^|[_-])(?:comments?|disqus|cookies?|consent|newsletter|popup|modal)(?:$|[_-])", re.I)
+_BESIDE_NAME = re.compile(
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|comments?|disqus|cookies?|consent|newsletter|popup|modal)(?:$|[_-])", re.I)
+#: Elements that say that they hold the page's text.
+_ARTICLE = re.compile(r">(?:article|main)\b")
 #: Characters from which a block counts as running text rather than a label or link.
 _RUNNING = 80
 
@@ -60,16 +63,17 @@ def _true_asides(parents: list[int], beside: list[bool], texts: list[tuple[int,
     """Which of the elements that look like asides are such: those that don't hold most of the page's running text.
 
     Element 0 stands for the rest of the page; ``texts`` has the innermost
-    such element and the length of every block.  Reader comments and notices
-    are taken for the article only if no other running text is left.
+    such element and the length of every block.  Reader comments, adverts and
+    notices are taken for the article only if nothing else is left.
     """
+    text_outside = any(mark == 0 for mark, _ in texts)
     least = _RUNNING if any(n >= _RUNNING for _, n in texts) else 0
     held = [0] * len(parents)
     for mark, n in texts:
         held[mark] += n if n >= least else 0
     asides, kept = set(range(1, len(parents))), held[0]
     while True:
-        larger = [m for m in asides if held[m] > kept and not (beside[m] and kept)]
+        larger = [m for m in asides if held[m] > kept and not (beside[m] and (kept or text_outside))]
         if not larger:
             return asides
         mark = max(larger, key=lambda m: (not beside[m], held[m]))
@@ -128,18 +132,21 @@ def read_blocks(page: str | None) -> tuple[list[tuple[str, str]], dict[str, list
         names = " ".join(_NAMES.findall(found["rest"] or ""))
         _, path, aside, mark = stack[-1]
         path = f"{path}>{tag}" + ("." + names.split()[0] if names.split() else "")
-        page_header = tag == "header" and not re.search(r">(?:article|main)\b", path)
+        page_header = tag == "header" and not _ARTICLE.search(path)
         telling = [n for n in names.split() if _ASIDE_NAME.search(n) and not _STATE_NAME.search(n)]
         if tag == "form" or (telling and tag not in ("html", "body")):
             parents.append(mark)
-            beside.append(beside[mark] or any(map(_BESIDE_NAME.search, telling)))
+            beside.append(beside[mark] or (tag not in ("article", "main") and any(map(_BESIDE_NAME.search, telling))))
             mark = len(parents) - 1
         stack.append((tag, path, aside or page_header or tag in _ASIDE, mark))
         elements.setdefault(path, [0, 0])[0] += 1
     if at < len(page):
         pieces.append(html.unescape(page[at:]))
     end_block()
-    asides = _true_asides(parents, beside, [(mark, len(text)) for _, text, mark in found_blocks])
+    if any(mark == 0 and _ARTICLE.search(paths[-1]) for paths, _, mark in found_blocks):
+        asides = set(range(1, len(parents)))
+    else:
+        asides = _true_asides(parents, beside, [(mark, len(text)) for _, text, mark in found_blocks])
     blocks = []
     for paths, text, mark in found_blocks:
         if mark not in asides:

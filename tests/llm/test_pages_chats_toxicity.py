@@ -80,3 +80,10 @@ def test_toxicity_on_held_out_texts(spark):
     right = ((model.score(scored["distance"].to_numpy()) >= toxicity.PREDICT_AT) == (scored["toxic"] == 1)).mean()
     assert right > 0.97
     assert toxicity.train(train.where("toxic = 0")).score(0.0) < toxicity.PREDICT_AT
+
+
+def test_adverts_longer_than_a_short_article_are_left_out():
+    advert = "<div class='ad'>" + "Buy this now, it is cheap and lasts. " * 5 + "</div>"
+    texts = [text for _, text in html_text.read_blocks(f"<body>{advert}<article><h1>Title</h1><p>Short.</p></article></body>")[0]]
+    assert texts == ["Title", "Short."]
+    assert [text for _, text in html_text.read_blocks(f"<body>{advert}<div>Short.</div></body>")[0]] == ["Short."]

@@ -171,3 +171,11 @@ def test_mix_reaches_the_weights(documents, words):
     assert abs(counts["large"] - 1800) < 200 and abs(counts[None] - 1800) < 200
     assert rows(mixed) == rows(mixing.mix_sources(docs.repartition(7), {"large": 1, None: 1}))
     assert mixed.columns == [*docs.columns, "copy"] and mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_high_rates_are_drawn_without_a_large_table(documents):
+    docs = documents(["rare text"], source="rare").union(documents(["common"] * 40, source="common", start=1))
+    mixed = mixing.mix_sources(docs, {"rare": 1}, size=5000)
+    assert abs(mixed.count() - 41 * 5000) < 6 * (41 * 5000) ** 0.5
+    shuffled = mixing.mix_sources(docs, size=3, broadcast_sources=0)
+    assert sorted(shuffled.collect()) == sorted(mixing.mix_sources(docs, size=3).collect())
