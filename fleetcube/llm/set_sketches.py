@@ -105,12 +105,6 @@ def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_id", "class", "size", "registers", "buckets"])
 
 
-def _to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(t).tobytes() for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(sets, pa.binary())], ["class", "shingles"])
-
-
 def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Runs of rows with one ``cell``, also across batches."""
     rest = None
@@ -127,10 +121,8 @@ def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _plausible(cell: pa.Table, similarity: float) -> np.ndarray:
-    """Which members of a cell may be similar enough: estimate within five standard errors of the limit, and sizes that allow it."""
-    rows = np.stack([np.frombuffer(r, np.uint16) for r in cell["registers"].to_pylist()])
-    size, side = cell["size"].to_numpy(), cell["side"].to_numpy()
+def _plausible(rows: np.ndarray, size: np.ndarray, side: np.ndarray, similarity: float) -> np.ndarray:
+    """Which sketches may be similar enough: estimate within five standard errors of the limit, and sizes that allow it."""
     found = np.zeros((len(rows), len(rows)), bool)
     least = similarity - 5 * np.sqrt(similarity * (1 - similarity) / REGISTERS)
     for i in range(len(rows) - 1):
@@ -147,8 +139,9 @@ def _candidates(similarity: float):
     def keep(batches):
         for cell in _cells(batches):
             if cell.num_rows > 1:
-                found = _plausible(cell, similarity)
-                yield from cell.filter(pa.array(found.any(axis=0) | found.any(axis=1))).to_batches()
+                rows = np.stack([np.frombuffer(r, np.uint16) for r in cell["registers"].to_pylist()])
+                found = _plausible(rows, cell["size"].to_numpy(), cell["side"].to_numpy(), similarity)
+                yield from cell.filter(pa.array(found.any(axis=0) | found.any(axis=1))).drop_columns(["size", "registers"]).to_batches()
     return keep
 
 
@@ -156,10 +149,14 @@ def _verified(similarity: float):
     """Arrow function: for each cell, its members linked on full sets, with the first member of their group."""
     def connect(batches):
         for cell in _cells(batches):
-            if cell.num_rows < 2:
+            # Repeated rows of the table bring a member's text more than once.
+            members = {(c, s): i for i, (c, s) in enumerate(zip(cell["class"].to_pylist(), cell["side"].to_pylist()))}
+            if len(members) < 2:
                 continue
-            found = _plausible(cell, similarity)
-            sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()]
+            cell = cell.take(list(members.values()))
+            sets = [shingle_set(t) for t in cell["text"].cast(pa.binary()).to_pylist()]
+            rows = np.concatenate([sketch(sets[part]) for part in _slices(sets)])
+            found = _plausible(rows, np.array([len(s) for s in sets]), cell["side"].to_numpy(), similarity)
             root = np.arange(len(sets))
             for i, own in enumerate(sets):
                 for j in np.flatnonzero(found[i]):
@@ -179,14 +176,13 @@ def _links(cells: DataFrame, classes: DataFrame, documents: DataFrame, similarit
     def by_cell(df: DataFrame) -> DataFrame:
         return df.repartition("cell").sortWithinPartitions("cell")
 
-    members = cells.join(classes.select("class", "size", "registers"), "class")
-    schema = "cell long, side int, class binary, size long, registers binary"
-    likely = saved(by_cell(members.select("cell", "side", "class", "size", "registers")).mapInArrow(_candidates(similarity), schema), "sketch-candidates")
-    firsts = classes.join(likely.select("class").distinct(), "class", "left_semi").select(
-        "class", F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text"))
-    texts = documents.join(firsts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")))
-    sets = texts.select("class", "text").mapInArrow(_to_sets, "class binary, shingles binary").dropDuplicates(["class"])
-    return saved(by_cell(likely.join(sets, "class")).mapInArrow(_verified(similarity), "a binary, b binary"), "sketch-links")
+    members = cells.join(classes.select("class", "size", "registers"), "class").select("cell", "side", "class", "size", "registers")
+    likely = by_cell(members).mapInArrow(_candidates(similarity), "cell long, side int, class binary")
+    # Stored, this table has a known size: while it is small, Spark sends it to the texts and not the texts to it.
+    wanted = saved(likely.join(classes.select("class", F.col("first.doc_id").alias("_doc"), F.col("first.text_id").alias("_text")), "class"),
+                   "sketch-candidates")
+    texts = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text")))
+    return saved(by_cell(texts.select("cell", "side", "class", "text")).mapInArrow(_verified(similarity), "a binary, b binary"), "sketch-links")
 
 
 def sketch_groups(documents: DataFrame, similarity: float = 0.8, block: int = 500, block_shingles: int = 2_000_000, anchors: int = 4) -> DataFrame:
