@@ -52,7 +52,7 @@ def text_lines(documents: DataFrame) -> DataFrame:
 
 
 def near_pairs(lines: DataFrame, max_edits: int, broadcast_keys: int) -> DataFrame:
-    """``line_id`` pairs (a, b) of different lines within ``max_edits`` edits, each pair in one or both orders.
+    """``line_id`` pairs (a, b) of the given lines, all different, within ``max_edits`` edits, each pair in one or both orders.
 
     First only hashes are grouped, to find the keys that different lines share.
     Then the lines are keyed again, and only those with a shared key are sent,
@@ -88,8 +88,10 @@ def repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 25
     Null and blank texts have no lines.
     """
     lines = text_lines(documents)
-    groups = lines.groupBy("line_id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    pairs = near_pairs(lines.where(F.length("line") >= min_chars), max_edits, broadcast_keys)
+    # Stored, so that texts are split once for this and each different line is keyed once.
+    groups = saved(lines.groupBy("line_id").agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                                                F.first(F.when(F.length("line") >= min_chars, F.col("line"))).alias("line")), "different-lines")
+    pairs = near_pairs(groups.where(F.col("line").isNotNull()).select("line_id", "line"), max_edits, broadcast_keys)
     pairs = pairs.union(pairs.select("b", "a"))
     near = (pairs.join(groups.select(F.col("line_id").alias("a"), F.col("first").alias("a_first")), "a")
             .join(groups.select(F.col("line_id").alias("b"), F.col("first").alias("b_first")), "b")

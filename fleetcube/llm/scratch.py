@@ -21,5 +21,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     The files stay until the folder is cleaned, as the result may be read late.
     """
     path = shared_path(df, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
