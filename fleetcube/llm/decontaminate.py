@@ -35,6 +35,13 @@ def _seeds(words: Column, start: Column, masks: tuple[str, ...]) -> Column:
     return F.array(*[one(n, m) for n, m in enumerate(masks)])
 
 
+def _around_hit(max_gap: int) -> Column:
+    """The places in ``same`` that reach the hit at ``before`` without a gap of more than ``max_gap`` words."""
+    return F.expr(f"""
+        filter(same, x -> x >= coalesce(array_max(filter(same, (y, i) -> y <= before and i > 0 and y - same[i - 1] > {max_gap + 1})), 0)
+                      and x <= coalesce(array_min(filter(same, (y, i) -> y >= before and get(same, i + 1) - y > {max_gap + 1})), reach))""")
+
+
 def _best_stretch(min_agreement: float) -> Column:
     """The best stretch of a window as (equal_words, shorter, earlier); null if none agrees enough.
 
@@ -59,15 +66,15 @@ def find_overlaps(
     masks: tuple[str, ...] = MASKS,
     min_words: int = 13,
     min_agreement: float = 0.8,
-    flank: int = 13,
+    max_gap: int = 13,
     block_words: int = 2_000_000,
 ) -> DataFrame:
     """Overlaps between documents and benchmark items that tolerate replaced words.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored.  Around a seed hit the aligned texts
-    are compared from ``flank`` words before it to ``flank`` words after it, as
-    far as both reach.  An overlap is a stretch of them that holds at least
+    are compared as far as both reach, or up to ``max_gap`` different words in a
+    row.  An overlap is a stretch of them that holds at least
     ``min_words`` words (or the whole item, if that is shorter but at least as
     long as the shortest mask) with a share of equal words of at least
     ``min_agreement``.
@@ -96,12 +103,15 @@ def find_overlaps(
         seeds = (part.select("item_key", "item_words", F.posexplode_outer("item_words").alias("item_at", "_word"))
                  .select("item_key", "item_at", F.explode(_seeds(F.col("item_words"), F.col("item_at"), masks)).alias("seed"))
                  .where(F.col("seed").isNotNull()).distinct())
-        hits = positions.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item_key")
-        before = F.least(F.col("at"), F.col("item_at"), F.lit(flank))
-        after = F.least(F.size("words") - F.col("at"), F.size("item_words") - F.col("item_at"), F.lit(max(spans) + flank))
+        # Equal words from one place earlier on mean that the same alignment was hit there too; its first hit will do.
+        seen_before = ((F.col("at") > 0) & (F.col("item_at") > 0)
+                       & (F.slice("words", F.greatest("at", F.lit(1)), max(spans) + 1) == F.slice("item_words", F.greatest("item_at", F.lit(1)), max(spans) + 1)))
+        hits = positions.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "item_key").where(~seen_before)
+        before = F.least(F.col("at"), F.col("item_at"))
+        after = F.least(F.size("words") - F.col("at"), F.size("item_words") - F.col("item_at"))
         return (hits.withColumn("before", before).withColumn("reach", before + after)
                 .withColumn("least", F.least(F.lit(min_words), F.size("item_words"))).where(F.col("reach") >= F.col("least"))
-                .select("doc_id", "item_id", "reach", "least",
+                .select("doc_id", "item_id", "before", "reach", "least",
                         (F.col("at") - F.col("before")).alias("doc_position"), (F.col("item_at") - F.col("before")).alias("item_position"),
                         F.slice("words", F.col("at") - F.col("before") + 1, F.col("reach")).alias("doc_part"),
                         F.slice("item_words", F.col("item_at") - F.col("before") + 1, F.col("reach")).alias("item_part")))
@@ -109,6 +119,7 @@ def find_overlaps(
     # Agreement is judged while grouping: as a filter it would move into the join and make it compare every window there.
     overlaps = (reduce(DataFrame.unionByName, [search(b) for b in range(blocks)])
                 .withColumn("same", F.expr("filter(transform(doc_part, (w, i) -> if(w = get(item_part, i), i, -1)), i -> i >= 0)"))
+                .withColumn("same", _around_hit(max_gap))
                 .withColumn("stretch", F.when(F.size("same") >= F.col("least") * F.lit(min_agreement), _best_stretch(min_agreement)))
                 .withColumn("overlap", F.struct("stretch.equal_words", "stretch.shorter",
                                                 (F.col("stretch.earlier") - F.col("doc_position")).alias("earlier"),
