@@ -11,6 +11,8 @@ distance.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,14 @@ from fleetcube.llm.scratch import saved
 from fleetcube.llm.words import read_table
 
 
-def _line_keys(max_edits: int) -> Column:
-    """All keys of ``line``, which has ``n`` characters: first one per own segment, then those it only looks up.
+def _segment(i: int | str, parts: int, gap: int | str, shift: int | str) -> str:
+    """SQL for segment ``i`` of ``parts`` of a line ``gap`` characters shorter than ``line``, looked for ``shift`` characters further on."""
+    start, end = (f"int({k} * (n - {gap}) div {parts})" for k in (i, f"({i} + 1)"))
+    return f"substring(line, {start} + 1 + {shift}, {end} - {start})"
+
+
+def _line_keys(max_edits: int) -> tuple[Column, int]:
+    """All keys of ``line``, which has ``n`` characters, and how many of them, the first, index it; it only looks up the rest.
 
     A key hashes a segment's number, the length of the line it belongs to and
     its text.  A line up to ``max_edits`` characters shorter is looked up too:
@@ -31,13 +39,30 @@ def _line_keys(max_edits: int) -> Column:
     parts = max_edits + 1
 
     def key(i: int, gap: int, shift: int) -> Column:
-        return F.expr(f"xxhash64({i}, n - {gap}, substring(line, int({i} * (n - {gap}) div {parts}) + {1 + shift},"
-                      f" int({i + 1} * (n - {gap}) div {parts}) - int({i} * (n - {gap}) div {parts})))")
+        return F.expr(f"xxhash64({i}, n - {gap}, {_segment(i, parts, gap, shift)})")
 
     own = [key(i, 0, 0) for i in range(parts)]
     looked_up = [key(i, gap, shift) for gap in range(parts) for i in range(parts)
                  for shift in range(max(-i, gap - max_edits + i), min(i, gap + max_edits - i) + 1) if gap or shift]
-    return F.array(*own, *looked_up)
+    return F.array(*own, *looked_up), len(own)
+
+
+def _double_keys(max_edits: int) -> tuple[Column, int]:
+    """Like :func:`_line_keys`, with two segments to a key.
+
+    Of ``max_edits + 2`` segments two stand unchanged in a near line.  Between
+    the ends of the line and both segments, the shift changes by no more than
+    ``max_edits`` characters in all.
+    """
+    parts, steps = max_edits + 2, range(-max_edits, max_edits + 1)
+    shifts = [(gap, first, second) for gap in range(max_edits + 1) for first in steps for second in steps
+              if abs(first) + abs(second - first) + abs(gap - second) <= max_edits]
+    both = list(combinations(range(parts), 2))
+    # Those without shifts come first: they index the line.
+    kinds = [(i, j, *shift) for shift in sorted(shifts, key=any) for i, j in both]
+    listed = ", ".join("struct({} AS i, {} AS j, {} AS gap, {} AS a, {} AS b)".format(*kind) for kind in kinds)
+    first, second = _segment("k.i", parts, "k.gap", "k.a"), _segment("k.j", parts, "k.gap", "k.b")
+    return F.expr(f"transform(array({listed}), k -> xxhash64(k.i, k.j, n - k.gap, {first}, {second}))"), len(both)
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -51,27 +76,48 @@ def text_lines(documents: DataFrame) -> DataFrame:
             .select(F.struct("doc_id", "text_id", "line_no").alias("place"), F.xxhash64("line").alias("line_id"), "line"))
 
 
-def near_pairs(lines: DataFrame, max_edits: int, broadcast_keys: int) -> DataFrame:
-    """``line_id`` pairs (a, b) of the given lines, all different, within ``max_edits`` edits, each pair in one or both orders.
+def _sharing_keys(lines: DataFrame, keys: tuple[Column, int], broadcast_keys: int) -> DataFrame:
+    """The lines under every key that different lines share: ``key``, ``uses`` of the key, ``line_id``, ``line``, ``indexed``.
 
-    First only hashes are grouped, to find the keys that different lines share.
-    Then the lines are keyed again, and only those with a shared key are sent,
-    with their text, to be compared inside the join, which puts out nothing but
-    true pairs.  The shared keys are broadcast up to ``broadcast_keys`` of
-    them and shuffled beyond.
+    First only hashes are grouped, to find the shared keys.  Then the lines are
+    keyed again, and only those with a shared key are kept with their text.
+    The shared keys are broadcast up to ``broadcast_keys`` of them and shuffled
+    beyond.
     """
-    keyed = (lines.withColumn("n", F.length("line")).select("line_id", "line", F.posexplode_outer(_line_keys(max_edits)).alias("i", "key"))
-             .withColumn("indexed", F.col("i") <= max_edits).drop("i"))
-    shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most"), F.max("indexed").alias("indexed"))
-                   .where(F.col("indexed") & (F.col("least") != F.col("most"))).select("key"), "line-keys")
+    every, own = keys
+    keyed = (lines.withColumn("n", F.length("line")).select("line_id", "line", F.posexplode_outer(every).alias("i", "key"))
+             .withColumn("indexed", F.col("i") < own).drop("i"))
+    shared = saved(keyed.groupBy("key").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most"), F.max("indexed").alias("indexed"),
+                                            F.count(F.lit(1)).alias("uses"))
+                   .where(F.col("indexed") & (F.col("least") != F.col("most"))).select("key", "uses"), "line-keys")
     if shared.count() <= broadcast_keys:
         shared = F.broadcast(shared)
-    # Stored, since both sides of the join below read it and keying every line is the dearest step.
-    matched = saved(keyed.join(shared, "key").distinct(), "keyed-lines")
+    # Stored, since several steps read it and keying every line is the dearest step.
+    return saved(keyed.join(shared, "key").distinct(), "keyed-lines")
+
+
+def _close_pairs(matched: DataFrame, max_edits: int) -> DataFrame:
+    """Compare the lines under each key inside the join, which puts out nothing but true pairs."""
     a = matched.select("key", F.col("line_id").alias("a"), F.col("line").alias("a_line"))
     b = matched.where("indexed").select("key", F.col("line_id").alias("b"), F.col("line").alias("b_line"))
     close = F.levenshtein("a_line", "b_line", max_edits) >= 0
-    return a.join(b, (a["key"] == b["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b").distinct()
+    return a.join(b, (a["key"] == b["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b")
+
+
+def near_pairs(lines: DataFrame, max_edits: int, broadcast_keys: int, crowd: int = 300) -> DataFrame:
+    """``line_id`` pairs (a, b) of the given lines, all different, within ``max_edits`` edits, each pair in one or both orders.
+
+    Many lines may share one segment, such as a common opening.  Lines under a
+    key with more than ``crowd`` uses are not compared there but keyed once
+    more, by two segments at a time, which finds all near pairs among them.
+    """
+    matched = _sharing_keys(lines, _line_keys(max_edits), broadcast_keys)
+    pairs = _close_pairs(matched.where(F.col("uses") <= crowd), max_edits)
+    crowded = matched.where(F.col("uses") > crowd)
+    if not crowded.isEmpty():
+        again = _sharing_keys(crowded.select("line_id", "line").dropDuplicates(["line_id"]), _double_keys(max_edits), broadcast_keys)
+        pairs = pairs.union(_close_pairs(again, max_edits))
+    return pairs.distinct()
 
 
 def repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 25, broadcast_keys: int = 4_000_000) -> DataFrame:

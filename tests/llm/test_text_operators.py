@@ -42,6 +42,14 @@ def test_quotes_from_a_long_item_are_found(spark, documents, words, start, lengt
     assert rows(decontaminate.find_overlaps(docs, bench)) == [(0, 0, 50, start, length, length)]
 
 
+def test_an_item_of_any_length_is_measured_in_full(spark, documents, words):
+    item = words(1, 400).split()
+    changed = [w if i % 20 != 7 else "other" for i, w in enumerate(item)]
+    docs = documents([words(2, 50) + " " + " ".join(changed) + " " + words(3, 50)])
+    bench = spark.createDataFrame([(0, " ".join(item))], "item_id int, text string")
+    assert rows(decontaminate.find_overlaps(docs, bench)) == [(0, 0, 50, 0, 400, 380)]
+
+
 def test_counts_match_a_plain_version(documents):
     random.seed(3)
     texts = ODD + ["".join(random.choice(["a ", "b ", "c\n", "a b c ", "#* ", "\n", "\x0b", "é ", "\xa0"]) for _ in range(random.randint(1, 200)))
@@ -112,6 +120,24 @@ def test_near_lines_match_all_pairs(documents):
     assert found == wanted
 
 
+@pytest.mark.parametrize("crowd", [1, 300])
+def test_lines_with_a_common_opening_match_all_pairs(spark, crowd):
+    random.seed(6)
+    lines = set()
+    for _ in range(40):
+        base = "The common opening of all " + "".join(random.choice("abcdefgh") for _ in range(random.randint(20, 30)))
+        for _ in range(4):
+            line = list(base)
+            for _ in range(random.randint(0, 3)):
+                at = random.randrange(len(line))
+                line[at:at + random.randint(0, 1)] = random.choice(["", "z", "q"])
+            lines.add("".join(line))
+    lines = sorted(lines)
+    found = line_dedup.near_pairs(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"), 2, 1000, crowd)
+    assert {tuple(sorted(r)) for r in found.collect()} == {
+        (i, j) for i, x in enumerate(lines) for j in range(i + 1, len(lines)) if edits(x, lines[j]) <= 2}
+
+
 def test_repeated_lines_go_and_the_first_stays(documents):
     notice = "All rights to this page are reserved by its owner."
     docs = documents([f"{notice}\nfirst", f"second\n{notice}\n\nend", notice, *ODD, "short\nshort"])
