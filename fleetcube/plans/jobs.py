@@ -2,7 +2,7 @@
 
 ``all_joins`` counts a pair only when every dimension exists; ``needed_joins``
 lets each level join only the dimensions it shows (see
-:mod:`fleetcube.operators.levels`).  Both compute their per-car pair totals
+:mod:`fleetcube.operators.levels`).  Both compute the totals by all seven keys
 once and derive all six levels from them.
 """
 
@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcube.operators.levels import (
-    keyed_pairs,
-    level_facts,
-    needed_levels_from_facts,
-    office_pair_facts,
-    rollup_from_facts,
+    all_matched,
+    flagged_base,
+    level6_base,
+    needed_levels,
+    rollup_all_levels,
+    rollup_levels,
 )
 from fleetcube.schemas import PUBLISHED_LEVELS, level_keys
-from fleetcube.session import require_checkpoint_dir
+from fleetcube.scratch import saved
 from fleetcube.sources.sinks import Sink, version_sink
 from fleetcube.sources.tables import RentalTables, read_parquet_tables, table_row_counts
 
@@ -32,30 +33,28 @@ class NothingToPublish(RuntimeError):
 
 def all_joins_levels(tables: RentalTables) -> DataFrame:
     """Levels 1-6 of the all-joins job, stacked with a level column."""
-    return rollup_from_facts(level_facts(tables, 6, "all"), tables, PUBLISHED_LEVELS)
+    return rollup_all_levels(tables, PUBLISHED_LEVELS)
 
 
-def needed_joins_levels(tables: RentalTables, facts: DataFrame | None = None) -> DataFrame:
+def needed_joins_levels(tables: RentalTables) -> DataFrame:
     """Levels 1-6 of the needed-joins job, stacked with a level column."""
-    facts = office_pair_facts(tables) if facts is None else facts
-    return needed_levels_from_facts(facts, tables, PUBLISHED_LEVELS)
+    return needed_levels(flagged_base(tables), PUBLISHED_LEVELS)
 
 
-def counted_pairs(facts: DataFrame, tables: RentalTables, joins: str) -> DataFrame:
-    """One-row frame with the number of pairs the job counts (level-6 rule of the mode)."""
-    return keyed_pairs(facts, tables, 6, joins).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"))
+def counted_pairs(base: DataFrame) -> DataFrame:
+    """One-row frame with the number of pairs in a table of totals."""
+    return base.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"))
 
 
 def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool = False) -> DataFrame:
     """Write level n of a stacked table as ``acc_table_n`` (its keys, then rental_days), and return the stacked table.
 
-    The stacked table is checkpointed first so that all six tables come from
+    The stacked table is stored first so that all six tables come from
     one computation; a rerun after a stop rewrites all six.
     """
     if pairs == 0 and not allow_empty:
         raise NothingToPublish("no pickup-return pairs: refusing to replace the published tables")
-    require_checkpoint_dir(levels.sparkSession)
-    snapshot = levels.checkpoint(eager=True)
+    snapshot = saved(levels, "levels")
     for n in PUBLISHED_LEVELS:
         keys = level_keys(n)
         sink(f"acc_table_{n}", snapshot.where(F.col("level") == n).select(*keys, "rental_days"))
@@ -64,26 +63,20 @@ def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool
 
 def run_all_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -> DataFrame:
     """The main job: all dimensions joined, six levels, published through ``sink``."""
-    require_checkpoint_dir(tables.rental_cars.sparkSession)
-    facts = level_facts(tables, 6, "all").checkpoint(eager=True)
-    pairs = counted_pairs(facts, tables, "all").first()["pairs"]
-    levels = rollup_from_facts(facts, tables, PUBLISHED_LEVELS)
-    return publish_levels(levels, sink, pairs, allow_empty)
+    base = level6_base(tables)
+    return publish_levels(rollup_levels(base, PUBLISHED_LEVELS), sink, counted_pairs(base).first()["pairs"], allow_empty)
 
 
 def run_needed_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -> DataFrame:
     """The alternative job: per level only the dimensions it needs, published through ``sink``."""
-    require_checkpoint_dir(tables.rental_cars.sparkSession)
-    facts = office_pair_facts(tables).checkpoint(eager=True)
+    base = flagged_base(tables)
     # A pair counts once its car has a known brand, which is all that level 1 needs.
-    pairs = keyed_pairs(facts, tables, 1, "needed").agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs")).first()["pairs"]
-    levels = needed_levels_from_facts(facts, tables, PUBLISHED_LEVELS)
-    return publish_levels(levels, sink, pairs, allow_empty)
+    return publish_levels(needed_levels(base, PUBLISHED_LEVELS), sink, counted_pairs(base).first()["pairs"], allow_empty)
 
 
 def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:
     """Per level: total days and group counts in both modes, and days_needed - days_all."""
-    facts = office_pair_facts(tables)
+    base = flagged_base(tables)
     spark = tables.rental_cars.sparkSession
 
     def per_level(stacked: DataFrame, suffix: str) -> DataFrame:
@@ -92,8 +85,8 @@ def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:
             F.count(F.lit(1)).cast("long").alias(f"groups_{suffix}"))
 
     levels = spark.range(1, 7).select(F.col("id").cast("int").alias("level"))
-    a = per_level(rollup_from_facts(facts, tables, PUBLISHED_LEVELS), "all")
-    n = per_level(needed_levels_from_facts(facts, tables, PUBLISHED_LEVELS), "needed")
+    a = per_level(rollup_levels(all_matched(base), PUBLISHED_LEVELS), "all")
+    n = per_level(needed_levels(base, PUBLISHED_LEVELS), "needed")
     out = levels.join(a, "level", "left").join(n, "level", "left").fillna(0)
     return out.select(
         "level", "days_all", "days_needed",
@@ -103,10 +96,10 @@ def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:
 
 def stage_row_counts_of(tables: RentalTables) -> DataFrame:
     """Row count and emptiness of each stage of the all-joins job (fourteen stages)."""
-    facts = level_facts(tables, 6, "all")
+    base = level6_base(tables)
     reads = table_row_counts(tables).select(F.col("table_name").alias("stage"), "row_count")
-    pairs = counted_pairs(facts, tables, "all").select(F.lit("pairs").alias("stage"), F.col("pairs").alias("row_count"))
-    groups = (rollup_from_facts(facts, tables, PUBLISHED_LEVELS).groupBy("level").agg(F.count(F.lit(1)).alias("n")))
+    pairs = counted_pairs(base).select(F.lit("pairs").alias("stage"), F.col("pairs").alias("row_count"))
+    groups = (rollup_levels(base, PUBLISHED_LEVELS).groupBy("level").agg(F.count(F.lit(1)).alias("n")))
     spark = tables.rental_cars.sparkSession
     levels = (spark.range(1, 7).select(F.col("id").cast("int").alias("level"))
               .join(groups, "level", "left")
