@@ -82,30 +82,22 @@ def repeated_events(tables: RentalTables) -> DataFrame:
     """Per event table: exact repeated rows, and the pairs and days they add to the totals.
 
     Extra pairs and days are the totals over the input minus the totals with
-    one copy kept of each distinct row of that table (car rows unchanged).
+    one copy kept of each distinct row of that table (car rows unchanged), so
+    they are the totals of the other copies.
     """
-    cars = tables.rental_cars.where(F.col(CAR).isNotNull()).groupBy(CAR).agg(F.count(F.lit(1)).alias("_k"))
-    p, r = tables.rental_moment_data, tables.delivery_moment_data
-    names = ("rental_moment_data", "delivery_moment_data")
-
-    def totals(pk: DataFrame, rt: DataFrame, tags: list[str], sign: int) -> DataFrame:
-        t = (pair_totals(pk.select(CAR, F.col("date").alias("ts")), rt.select(CAR, F.col("date").alias("ts")))
-             .join(cars, CAR))
-        return t.select(F.explode(F.array(*[F.lit(x) for x in tags])).alias("table_name"),
-                        (F.col("pairs") * F.col("_k") * sign).alias("_pairs"),
-                        (F.col("rental_days") * F.col("_k") * sign).alias("_days"))
-
-    signed = _union([totals(p, r, list(names), 1),
-                     totals(p.distinct(), r, [names[0]], -1),
-                     totals(p, r.distinct(), [names[1]], -1)])
-    extra = signed.groupBy("table_name").agg(
-        F.coalesce(F.sum("_pairs"), F.lit(0)).cast("long").alias("extra_pairs"),
-        F.coalesce(F.sum("_days"), F.lit(0)).cast("long").alias("extra_days"))
-    repeated = _union([
-        tables.table(name).groupBy(*tables.table(name).columns).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_rows"))
-        .select(F.lit(name).alias("table_name"), "repeated_rows")
-        for name in names])
+    events = {"rental_moment_data": pickups_of(tables), "delivery_moment_data": returns_of(tables)}
+    repeated, extra = [], []
+    for name in events:
+        table = tables.table(name)
+        rows = saved(table.groupBy(*table.columns).agg((F.count(F.lit(1)) - 1).alias("_more")).where("_more > 0"), "repeated")
+        repeated.append(rows.agg(F.coalesce(F.sum("_more"), F.lit(0)).cast("long").alias("repeated_rows"))
+                        .select(F.lit(name).alias("table_name"), "repeated_rows"))
+        copies = rows.select(CAR, F.col("date").alias("ts"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("_more"))))
+        p, r = (events | {name: copies}).values()
+        extra.append(label_pair_totals(p, r, tables.rental_cars.select(CAR)).select(
+            F.lit(name).alias("table_name"), F.col("pairs").cast("long").alias("extra_pairs"),
+            F.col("rental_days").cast("long").alias("extra_days")))
+    repeated, extra = _union(repeated), _union(extra)
     return (repeated.join(extra, "table_name", "left").fillna(0, ["extra_pairs", "extra_days"])
             .select("table_name", "repeated_rows", "extra_pairs", "extra_days"))
 
