@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetcube.functions.durations import whole_days
 from fleetcube.operators.pairs import label_pair_totals
+from fleetcube.operators.profiling import office_pair_days
+from small_tables import build
 from test_pair_totals import assert_same_rows, random_events
 
 
@@ -32,3 +34,9 @@ def test_nothing_is_moved_after_pairing(spark):
     totals = label_pair_totals(p, r, cars, ["po"], ["ro"], key="car", max_direct_pairs=10**9)
     after_pairing = totals._jdf.queryExecution().executedPlan().toString().split("Generate inline")[0]
     assert "HashAggregate" in after_pairing and "Exchange" not in after_pairing
+
+
+def test_office_flows_move_no_totals_of_single_cars(spark):
+    plan = office_pair_days(build(spark))._jdf.queryExecution().executedPlan().toString()
+    after_pairing, *pairing = plan.split("Generate inline")
+    assert pairing and "rental_car_id" not in after_pairing
