@@ -12,8 +12,9 @@ Two join modes decide which pairs count:
   return office at 6.
 
 Days are summed by :func:`fleetcube.operators.pairs.label_pair_totals`, which
-brings cars with the same labels together before it pairs their events, so that
-neither pairs nor totals of single cars are ever moved.
+never moves pairs.  At the last level it brings cars with the same labels
+together before it pairs their events, so that totals of single cars are not
+moved either.
 """
 
 from __future__ import annotations

@@ -22,7 +22,7 @@ makes the pair set explode quadratically, so this module offers two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,8 @@ _LONG_MAX = 9_223_372_036_854_775_807
 # Epoch day of 2020-01-01; day numbers are taken relative to it so that the
 # linear term stays of the same magnitude as the answer.
 _DAY_ORIGIN = 18262
+# Whole days of a pair whose times are epoch microseconds; ``div`` truncates toward zero.
+_DAYS_APART = f"(_rts - _ts) div {DAY_US}L"
 
 
 def _floor_div(col: Column, width: int) -> Column:
@@ -260,14 +262,38 @@ def _busy_totals(p: DataFrame, r: DataFrame, pk: list[str], rk: list[str], key:
 
 
 def _pair_counts(p: DataFrame, r: DataFrame, key: str, direct_cost_ratio: int, max_direct_pairs: int) -> DataFrame:
-    """``_pairs`` of each car with too many to list, and, with a null ``key``, of all other cars together."""
+    """``_pairs`` and ``_events`` of each car with too many pairs to list, and, with a null ``key``, of all other cars together."""
     require_checkpoint_dir(p.sparkSession)
     n_pairs = F.col("_np") * F.col("_nr")
     many = (n_pairs > F.lit(max_direct_pairs)) | (n_pairs > F.lit(direct_cost_ratio) * (F.col("_np") + F.col("_nr")))
     return (p.select(key, F.lit(1).alias("_p"), F.lit(0).alias("_r"))
             .unionByName(r.select(key, F.lit(0).alias("_p"), F.lit(1).alias("_r")))
             .groupBy(key).agg(F.sum("_p").alias("_np"), F.sum("_r").alias("_nr"))
-            .groupBy(F.when(many, F.col(key)).alias(key)).agg(F.sum(n_pairs).alias("_pairs")).checkpoint())
+            .groupBy(F.when(many, F.col(key)).alias(key))
+            .agg(F.sum(n_pairs).alias("_pairs"), F.sum(F.col("_np") + F.col("_nr")).alias("_events")).checkpoint())
+
+
+# Events that one task sorts by car, few enough to stay in memory.
+_TASK_EVENTS = 1_000_000
+
+
+def _tasks(df: DataFrame, rows: int, rows_per_task: int) -> int:
+    # A join would deal rows out again if there were fewer partitions than the session's setting.
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // rows_per_task)
+
+
+def _by_car(df: DataFrame, key: str, others: Row | None) -> DataFrame:
+    """Rows dealt out by car, to as many tasks as the listed cars' events (``others`` of :func:`_pair_counts`) need."""
+    return df.repartition(_tasks(df, others["_events"] if others else 0, _TASK_EVENTS), key)
+
+
+def _listed_totals(p: DataFrame, r: DataFrame, keys: list[str], key: str, others: Row | None) -> DataFrame:
+    """Pair totals by car and ``keys``, from events with a time ``_ts``."""
+    # The join leaves a car's pairs in one task, so they are summed there and never written.
+    p = _by_car(p.withColumn("_ts", epoch_micros("_ts")), key, others)
+    r = _by_car(r.withColumn("_ts", epoch_micros("_ts")).withColumnRenamed("_ts", "_rts"), key, others)
+    return (p.join(r, key).groupBy(key, *keys)
+            .agg(F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum(F.expr(_DAYS_APART)), F.lit(0)).alias("rental_days")))
 
 
 def pair_totals(
@@ -306,17 +332,14 @@ def pair_totals(
     p = p.select(key, *pk, F.col(ts).alias("_ts"))
     r = r.select(key, *rk, F.col(ts).alias("_ts"))
 
-    def summed(p: DataFrame, r: DataFrame) -> DataFrame:
-        # The join leaves a car's pairs in one task, so they are summed there and never written.
-        return (p.join(r.withColumnRenamed("_ts", "_rts"), key).groupBy(key, *pk, *rk)
-                .agg(F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum(whole_days("_ts", "_rts")), F.lit(0)).alias("rental_days")))
-
-    busy = _pair_counts(p, r, key, direct_cost_ratio, max_direct_pairs).where(F.col(key).isNotNull()).select(key)
+    counts = _pair_counts(p, r, key, direct_cost_ratio, max_direct_pairs)
+    others = counts.where(F.col(key).isNull()).first()
+    busy = counts.where(F.col(key).isNotNull()).select(key)
     if busy.isEmpty():
-        return summed(p, r).drop("_pk_none", "_rk_none")
+        return _listed_totals(p, r, pk + rk, key, others).drop("_pk_none", "_rk_none")
     # By default each has a thousand events or more, so they are few.
     busy = F.broadcast(busy)
-    out = summed(p.join(busy, key, "left_anti"), r.join(busy, key, "left_anti")).unionByName(
+    out = _listed_totals(p.join(busy, key, "left_anti"), r.join(busy, key, "left_anti"), pk + rk, key, others).unionByName(
         _busy_totals(p.join(busy, key, "left_semi"), r.join(busy, key, "left_semi"), pk, rk, key))
     return out.drop("_pk_none", "_rk_none")
 
@@ -338,47 +361,59 @@ def label_pair_totals(
     """Pair count and whole-day sum per (labels, pickup keys, return keys), over all cars with those labels.
 
     ``cars`` has ``key`` and any number of label columns; a pair counts once
-    for each of its car's rows.  Otherwise as :func:`pair_totals`, but the sums
-    of single cars, of which there may be nearly as many as pairs, are never
-    moved: each car's events travel as one row to the task that holds all cars
-    with its labels, and are paired and summed there.
+    for each of its car's rows.  Otherwise as :func:`pair_totals`.
+
+    Without return keys a car has no more totals than pickups, so each car is
+    summed first.  With them, the sums of single cars may be nearly as many as
+    pairs and are never moved: each car's events travel as one row to the task
+    that holds all cars with its labels, and are paired and summed there.
     """
     pk, rk = list(pickup_keys), list(return_keys)
     labels = [c for c in cars.columns if c != key]
     p = pickups.where(F.col(key).isNotNull()).select(key, *pk, F.col("ts").alias("_ts"))
-    r = returns.where(F.col(key).isNotNull()).select(key, *rk, F.col("ts").alias("_rts"))
+    r = returns.where(F.col(key).isNotNull()).select(key, *rk, F.col("ts").alias("_ts"))
     counts = _pair_counts(p, r, key, direct_cost_ratio, max_direct_pairs)
+    others = counts.where(F.col(key).isNull()).first()
+    any_busy = not counts.where(F.col(key).isNotNull()).isEmpty()
     busy = F.broadcast(counts.where(F.col(key).isNotNull()).select(key))
-    cars = cars.where(F.col(key).isNotNull()).repartition(key).groupBy(key, *labels).agg(F.count(F.lit(1)).alias("_k"))
+    cars = _by_car(cars.where(F.col(key).isNotNull()), key, others).groupBy(key, *labels).agg(F.count(F.lit(1)).alias("_k"))
+    few_p, few_r = (df.join(busy, key, "left_anti") if any_busy else df for df in (p, r))
+    if any_busy:
+        busy_totals = (_busy_totals(p.join(busy, key, "left_semi").withColumn("_pk_none", F.lit(0)),
+                                    r.join(busy, key, "left_semi").withColumn("_rk_none", F.lit(0)),
+                                    [*pk, "_pk_none"], [*rk, "_rk_none"], key)
+                       .join(cars.join(busy, key, "left_semi"), key))
+    n_pairs, n_days = (F.col("pairs") * F.col("_k")).alias("_n"), (F.col("rental_days") * F.col("_k")).alias("_days")
+
+    if not rk:
+        totals = _listed_totals(few_p, few_r, pk, key, others).join(cars, key).select(*labels, *pk, n_pairs, n_days)
+        if any_busy:
+            totals = totals.unionByName(busy_totals.select(*labels, *pk, n_pairs, n_days))
+        return (totals.groupBy(*labels, *pk)
+                .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("pairs"), F.coalesce(F.sum("_days"), F.lit(0)).alias("rental_days")))
 
     def listed(is_return: bool, columns: list[str]) -> Column:
         return F.collect_list(F.when(F.col("_ret") == is_return, F.struct(*columns)))
 
-    rows = (p.withColumn("_ret", F.lit(False)).unionByName(r.withColumn("_ret", F.lit(True)), allowMissingColumns=True)
-            .join(busy, key, "left_anti").repartition(key).groupBy(key)
+    p_events = few_p.withColumn("_ts", epoch_micros("_ts")).withColumn("_ret", F.lit(False))
+    r_events = few_r.select(key, *rk, epoch_micros("_ts").alias("_rts"), F.lit(True).alias("_ret"))
+    rows = (_by_car(p_events.unionByName(r_events, allowMissingColumns=True), key, others).groupBy(key)
             .agg(listed(False, [*pk, "_ts"]).alias("_ps"), listed(True, [*rk, "_rts"]).alias("_rs"))
             .where((F.size("_ps") > 0) & (F.size("_rs") > 0)).join(cars, key)
             .select(*labels, F.col("_k").alias("_n"), F.lit(None).cast("long").alias("_days"), "_ps", "_rs"))
-    if not counts.where(F.col(key).isNotNull()).isEmpty():
+    if any_busy:
         # A total of a busy car joins in as one pair that stands for many.
-        undated = F.lit(None).cast("timestamp_ntz")
-        rows = rows.unionByName(
-            _busy_totals(p.join(busy, key, "left_semi").withColumn("_pk_none", F.lit(0)),
-                         r.join(busy, key, "left_semi").withColumnRenamed("_rts", "_ts").withColumn("_rk_none", F.lit(0)),
-                         [*pk, "_pk_none"], [*rk, "_rk_none"], key)
-            .join(cars, key)
-            .select(*labels, (F.col("pairs") * F.col("_k")).alias("_n"), (F.col("rental_days") * F.col("_k")).alias("_days"),
-                    F.array(F.struct(*pk, undated.alias("_ts"))).alias("_ps"),
-                    F.array(F.struct(*rk, undated.alias("_rts"))).alias("_rs")))
-    if labels and (pk or rk):
-        others = counts.where(F.col(key).isNull()).first()
-        tasks = max(int(p.sparkSession.conf.get("spark.sql.shuffle.partitions")), (others["_pairs"] if others else 0) // _TASK_PAIRS)
-        rows = rows.repartition(tasks, *labels)
+        undated = F.lit(None).cast("long")
+        rows = rows.unionByName(busy_totals.select(
+            *labels, n_pairs, n_days, F.array(F.struct(*pk, undated.alias("_ts"))).alias("_ps"),
+            F.array(F.struct(*rk, undated.alias("_rts"))).alias("_rs")))
+    if labels:
+        rows = rows.repartition(_tasks(rows, others["_pairs"] if others else 0, _TASK_PAIRS), *labels)
     return (rows.select(*labels, "_n", "_days", "_rs", F.inline("_ps"))
             .select(*labels, "_n", "_days", *pk, "_ts", F.inline("_rs"))
             .groupBy(*labels, *pk, *rk)
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("pairs"),
-                 F.coalesce(F.sum(F.coalesce("_days", F.col("_n") * whole_days("_ts", "_rts"))), F.lit(0)).alias("rental_days")))
+                 F.coalesce(F.sum(F.coalesce("_days", F.col("_n") * F.expr(_DAYS_APART))), F.lit(0)).alias("rental_days")))
 
 
 # ---------------------------------------------------------------------------

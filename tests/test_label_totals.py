@@ -1,9 +1,12 @@
 """Totals over all cars with the same labels, against a brute-force pair join."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetcube.functions.durations import whole_days
+from fleetcube.operators import pairs
 from fleetcube.operators.pairs import label_pair_totals
 from fleetcube.operators.profiling import office_pair_days
 from small_tables import build
@@ -40,3 +43,22 @@ def test_office_flows_move_no_totals_of_single_cars(spark):
     plan = office_pair_days(build(spark))._jdf.queryExecution().executedPlan().toString()
     after_pairing, *pairing = plan.split("Generate inline")
     assert pairing and "rental_car_id" not in after_pairing
+
+
+def test_cars_are_summed_before_labels_are_joined_without_return_keys(spark):
+    p, r = events(spark, 15, "po"), events(spark, 16, "ro").drop("ro")
+    cars = spark.createDataFrame([(c, "ab"[c % 2]) for c in range(1, 20)], "car long, brand string")
+    totals = label_pair_totals(p, r, cars, ["po"], key="car", max_direct_pairs=500)
+    assert "collect_list" not in totals._jdf.queryExecution().executedPlan().toString()
+    want = (p.withColumnRenamed("ts", "pts").join(r.withColumnRenamed("ts", "rts"), "car").join(cars, "car").groupBy("brand", "po")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.coalesce(F.sum(whole_days("pts", "rts")), F.lit(0)).alias("rental_days")))
+    assert_same_rows(totals, want)
+
+
+def test_more_events_are_paired_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "_TASK_EVENTS", 20)
+    p, r = events(spark, 17, "po"), events(spark, 18, "ro")
+    cars = spark.range(1, 20).selectExpr("id as car", "id % 3 as brand")
+    tasks = (p.where("car is not null").count() + r.where("car is not null").count()) // 20
+    plan = label_pair_totals(p, r, cars, ["po"], ["ro"], key="car", max_direct_pairs=10**9)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(car#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
