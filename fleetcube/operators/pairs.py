@@ -32,7 +32,6 @@ from fleetcube.functions.durations import (
     epoch_day,
     epoch_micros,
     time_of_day_micros,
-    whole_days,
 )
 from fleetcube.session import require_checkpoint_dir
 
@@ -509,9 +508,9 @@ def negative_pair_totals(
 
     # Cars with few pairs: list them.
     wd = F.col("_wd")
-    direct = (pj.where(F.col("_direct")).select(key, F.col("_ts").alias("_pts"))
-              .join(rj.where(F.col("_direct")).select(key, F.col("_ts").alias("_rts")), key)
-              .withColumn("_wd", whole_days("_pts", "_rts"))
+    direct = (pj.where(F.col("_direct")).select(key, F.col("_us").alias("_ts"))
+              .join(rj.where(F.col("_direct")).select(key, F.col("_us").alias("_rts")), key)
+              .withColumn("_wd", F.expr(_DAYS_APART))
               .groupBy(key).agg(F.count(F.when(wd < 0, True)).alias("negative_pairs"),
                                 F.coalesce(F.sum(F.when(wd < 0, wd)), F.lit(0)).alias("negative_days")))
 
