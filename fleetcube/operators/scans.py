matched_rentals: read and deduplicate each scan once

Symptom: Pickups and returns were read and deduplicated twice, once to find cars with very many scans and once to rebuild the rentals.
Evidence: Only the first use filtered out scans without a car id, so Spark saw two different inputs and could not share the shuffled scans.
Fix: Scans without a car id are split off and put in order on their own; all other steps now start from the same shuffled scans.
Effect: at 1 GB of input CPU 1341 -> 1327 s, shuffle 8.49 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.10 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 6775 -> 6355 s, shuffle 53.10 -> 39.58 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 12.52 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1395 -> 1241 s, shuffle 8.05 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.04 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -38,6 +38,13 @@ def with_neighbours(scans: DataFrame, scans_per_task: int = 500_000) -> DataFram
     that are ordered in separate tasks; only the first and last scan of each
     slice are then looked at together.
     """
+    def in_order(df: DataFrame, *group: str) -> DataFrame:
+        by_time = Window.partitionBy(*group).orderBy("scan")
+        return df.withColumn("before", F.lag("scan").over(by_time)).withColumn("after", F.lead("scan").over(by_time))
+
+    # Scans without a car id match no busy car.  They are split off first: the joins below would filter them
+    # from some of their inputs only, and Spark would read and sort out the scans again for each.
+    no_car, scans = scans.where(F.col(CAR).isNull()), scans.where(F.col(CAR).isNotNull())
     time = epoch_micros("scan.ts")
     busy = (scans.groupBy(CAR).agg(F.count(F.lit(1)).alias("n"), F.min(time).alias("from"), F.max(time).alias("to"))
             .where(F.col("n") > scans_per_task)
@@ -49,10 +56,9 @@ def with_neighbours(scans: DataFrame, scans_per_task: int = 500_000) -> DataFram
              .agg(F.min("scan").alias("first"), F.max("scan").alias("last")))
     by_slice = Window.partitionBy(CAR).orderBy("slice")
     edges = edges.select(CAR, "slice", F.lag("last").over(by_slice).alias("earlier"), F.lead("first").over(by_slice).alias("later"))
-    by_time = Window.partitionBy(CAR, "slice").orderBy("scan")
-    return (sliced.withColumn("before", F.lag("scan").over(by_time)).withColumn("after", F.lead("scan").over(by_time))
-            .join(F.broadcast(edges), [CAR, "slice"], "left")
-            .select(CAR, "scan", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")))
+    return (in_order(sliced, CAR, "slice").join(F.broadcast(edges), [CAR, "slice"], "left")
+            .select(CAR, "scan", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after"))
+            .unionByName(in_order(no_car, CAR)))
 
 
 def rentals_from_scans(pickups: DataFrame, returns: DataFrame, scans_per_task: int = 500_000) -> DataFrame:

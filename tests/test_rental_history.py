@@ -39,6 +39,29 @@ def test_busy_cars_give_the_same_rentals_in_slices(spark):
     assert sum(ends) == scans.dated_scans(*events).count()
 
 
+def test_each_event_is_read_once_however_busy_its_car(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(office):
+        read.add(1)
+        return office
+
+    tables = st.build(spark)
+    events = [df.withColumn("office_data_id", counted("office_data_id")) for df in (tables.rental_moment_data, tables.delivery_moment_data)]
+    assert scans.rentals_from_scans(*events, scans_per_task=2).count() == 8
+    assert read.value == len(st.PICKUPS) + len(st.RETURNS)
+
+
+def test_scans_without_a_car_id_are_one_car_of_their_own(spark):
+    tables = st.build(spark)
+    known = tables.rental_moment_data, tables.delivery_moment_data
+    unknown = [df.withColumn("rental_car_id", F.expr("nullif(rental_car_id, 5)")) for df in known]
+    for n in (10 ** 9, 2):
+        want = scans.rentals_from_scans(*known).withColumn("rental_car_id", F.expr("nullif(rental_car_id, 5)"))
+        assert rows_of_spark(scans.rentals_from_scans(*unknown, scans_per_task=n)) == rows_of_spark(want)
+
+
 def test_published_history_is_replaced_and_old_readers_go_on(spark):
     first = scans.matched_rentals(spark, data_dir("sf0.001"))
     n = spark.read.parquet(*first.inputFiles()).count()
