@@ -175,18 +175,28 @@ def all_matched(base: DataFrame) -> DataFrame:
     return base.where("_ct and _mt and _po and _ro").select(*LEVEL_KEYS, "pairs", "rental_days")
 
 
+def without_return_offices(base: DataFrame) -> DataFrame:
+    """The totals of :func:`flagged_base` summed over return offices, which only the last level shows.
+
+    Stored: all other levels start from these totals, which are far fewer.
+    """
+    return saved(base.groupBy(*level_keys(MAX_LEVEL - 1), "_ct", "_mt", "_po")
+                 .agg(F.sum("rental_days").alias("rental_days")), "pickup-office-base")
+
+
 def needed_levels(base: DataFrame, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
     """Levels of the needed-joins mode from :func:`flagged_base`.
 
     A row counts at level n only if the lookups that level shows all matched.
     """
+    by_pickup_office = without_return_offices(base) if min(levels) < MAX_LEVEL else None
     flag_of = {"car_type": "_ct", "motor_type": "_mt", "pickup_office": "_po", "return_office": "_ro"}
     parts = []
     for n in sorted(set(levels)):
         keys = level_keys(n)
         counted = [F.col(flag_of[k]) for k, on in _needs(n, "needed").items() if on] + [F.col(k).isNotNull() for k in keys]
-        rows = base.where(reduce(lambda a, b: a & b, counted))
-        if n < MAX_LEVEL:  # the base has one row per group of the last level
+        rows = (base if n == MAX_LEVEL else by_pickup_office).where(reduce(lambda a, b: a & b, counted))
+        if n < MAX_LEVEL - 1:  # the last two levels have one row per group there
             rows = rows.groupBy(*keys).agg(F.sum("rental_days").alias("rental_days"))
         parts.append(rows.select(F.lit(n).alias("level"), *[
             F.col(k) if k in keys else F.lit(None).cast(LEVEL_KEY_TYPES[k]).alias(k) for k in LEVEL_KEYS],

@@ -21,7 +21,7 @@ from fleetcube.operators.levels import (
     rollup_all_levels,
     rollup_levels,
 )
-from fleetcube.schemas import PUBLISHED_LEVELS, level_keys
+from fleetcube.schemas import MAX_LEVEL, PUBLISHED_LEVELS, level_keys
 from fleetcube.scratch import saved
 from fleetcube.sources.sinks import Sink, version_sink
 from fleetcube.sources.tables import RentalTables, read_parquet_tables, table_row_counts
@@ -49,12 +49,14 @@ def counted_pairs(base: DataFrame) -> DataFrame:
 def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool = False) -> DataFrame:
     """Write level n of a stacked table as ``acc_table_n`` (its keys, then rental_days), and return the stacked table.
 
-    The stacked table is stored first so that all six tables come from
-    one computation; a rerun after a stop rewrites all six.
+    All six tables come from one computation: the last level is read from the
+    stored totals that ``levels`` starts from, the others are stored here first.
+    A rerun after a stop rewrites all six.
     """
     if pairs == 0 and not allow_empty:
         raise NothingToPublish("no pickup-return pairs: refusing to replace the published tables")
-    snapshot = saved(levels, "levels")
+    is_last = F.col("level") == MAX_LEVEL
+    snapshot = saved(levels.where(~is_last), "levels").unionByName(levels.where(is_last))
     for n in PUBLISHED_LEVELS:
         keys = level_keys(n)
         sink(f"acc_table_{n}", snapshot.where(F.col("level") == n).select(*keys, "rental_days"))
@@ -64,14 +66,15 @@ def publish_levels(levels: DataFrame, sink: Sink, pairs: int, allow_empty: bool
 def run_all_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -> DataFrame:
     """The main job: all dimensions joined, six levels, published through ``sink``."""
     base = level6_base(tables)
-    return publish_levels(rollup_levels(base, PUBLISHED_LEVELS), sink, counted_pairs(base).first()["pairs"], allow_empty)
+    # Every total stands for a pair at least, so one tells whether there are any.
+    return publish_levels(rollup_levels(base, PUBLISHED_LEVELS), sink, counted_pairs(base.limit(1)).first()["pairs"], allow_empty)
 
 
 def run_needed_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False) -> DataFrame:
     """The alternative job: per level only the dimensions it needs, published through ``sink``."""
     base = flagged_base(tables)
     # A pair counts once its car has a known brand, which is all that level 1 needs.
-    return publish_levels(needed_levels(base, PUBLISHED_LEVELS), sink, counted_pairs(base).first()["pairs"], allow_empty)
+    return publish_levels(needed_levels(base, PUBLISHED_LEVELS), sink, counted_pairs(base.limit(1)).first()["pairs"], allow_empty)
 
 
 def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:

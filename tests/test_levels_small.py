@@ -96,3 +96,16 @@ def test_sorted_positions_follow_code_points(spark):
     assert [r["position"] for r in rows] == list(range(1, 9))
     # 'Á' sorts after 'B' by code point.
     assert [tuple(r[k] for k in LEVEL_KEYS) + (r["rental_days"],) for r in rows] == st.LEVEL6
+
+
+def test_levels_read_the_stored_totals_once_besides_the_last(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(days):
+        read.add(1)
+        return days
+
+    base = L.flagged_base(st.build(spark)).withColumn("rental_days", counted("rental_days"))
+    assert totals_per_level(L.needed_levels(base)) == [60] * 6
+    assert read.value == 2 * len(st.LEVEL6)
