@@ -179,17 +179,28 @@ def without_return_offices(base: DataFrame) -> DataFrame:
     """The totals of :func:`flagged_base` summed over return offices, which only the last level shows.
 
     Stored: all other levels start from these totals, which are far fewer.
+    ``returned_days`` leaves out unknown return offices; it is null if there are no others.
     """
     return saved(base.groupBy(*level_keys(MAX_LEVEL - 1), "_ct", "_mt", "_po")
-                 .agg(F.sum("rental_days").alias("rental_days")), "pickup-office-base")
+                 .agg(F.sum("rental_days").alias("rental_days"),
+                      F.sum(F.when(F.col("_ro"), F.col("rental_days"))).alias("returned_days")), "pickup-office-base")
 
 
-def needed_levels(base: DataFrame, levels=(1, 2, 3, 4, 5, 6)) -> DataFrame:
-    """Levels of the needed-joins mode from :func:`flagged_base`.
+def matched_levels(base: DataFrame, by_pickup_office: DataFrame) -> DataFrame:
+    """Levels 1-6 of the all-joins mode from :func:`flagged_base` and its :func:`without_return_offices`."""
+    matched = (by_pickup_office.where("_ct and _mt and _po and returned_days is not null")
+               .select(*level_keys(MAX_LEVEL - 1), F.lit(None).cast("string").alias(LEVEL_KEYS[-1]),
+                       F.col("returned_days").alias("rental_days")))
+    return rollup_base(matched, range(1, MAX_LEVEL)).unionByName(rollup_levels(all_matched(base), [MAX_LEVEL]))
+
+
+def needed_levels(base: DataFrame, levels=(1, 2, 3, 4, 5, 6), by_pickup_office: DataFrame | None = None) -> DataFrame:
+    """Levels of the needed-joins mode from :func:`flagged_base`, and its :func:`without_return_offices` if at hand.
 
     A row counts at level n only if the lookups that level shows all matched.
     """
-    by_pickup_office = without_return_offices(base) if min(levels) < MAX_LEVEL else None
+    if by_pickup_office is None and min(levels) < MAX_LEVEL:
+        by_pickup_office = without_return_offices(base)
     flag_of = {"car_type": "_ct", "motor_type": "_mt", "pickup_office": "_po", "return_office": "_ro"}
     parts = []
     for n in sorted(set(levels)):

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcube.operators.levels import (
-    all_matched,
     flagged_base,
     level6_base,
+    matched_levels,
     needed_levels,
     rollup_all_levels,
     rollup_levels,
+    without_return_offices,
 )
 from fleetcube.schemas import MAX_LEVEL, PUBLISHED_LEVELS, level_keys
 from fleetcube.scratch import saved
@@ -80,6 +81,7 @@ def run_needed_joins(tables: RentalTables, sink: Sink, allow_empty: bool = False
 def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:
     """Per level: total days and group counts in both modes, and days_needed - days_all."""
     base = flagged_base(tables)
+    by_pickup_office = without_return_offices(base)
     spark = tables.rental_cars.sparkSession
 
     def per_level(stacked: DataFrame, suffix: str) -> DataFrame:
@@ -88,8 +90,8 @@ def join_mode_reconciliation_of(tables: RentalTables) -> DataFrame:
             F.count(F.lit(1)).cast("long").alias(f"groups_{suffix}"))
 
     levels = spark.range(1, 7).select(F.col("id").cast("int").alias("level"))
-    a = per_level(rollup_levels(all_matched(base), PUBLISHED_LEVELS), "all")
-    n = per_level(needed_levels(base, PUBLISHED_LEVELS), "needed")
+    a = per_level(matched_levels(base, by_pickup_office), "all")
+    n = per_level(needed_levels(base, PUBLISHED_LEVELS, by_pickup_office), "needed")
     out = levels.join(a, "level", "left").join(n, "level", "left").fillna(0)
     return out.select(
         "level", "days_all", "days_needed",

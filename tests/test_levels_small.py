@@ -109,3 +109,15 @@ def test_levels_read_the_stored_totals_once_besides_the_last(spark):
     base = L.flagged_base(st.build(spark)).withColumn("rental_days", counted("rental_days"))
     assert totals_per_level(L.needed_levels(base)) == [60] * 6
     assert read.value == 2 * len(st.LEVEL6)
+
+
+def test_both_modes_start_lower_levels_from_totals_without_return_offices(spark):
+    offices = [o for o in st.OFFICES if o[0] != 2]
+    tables = st.build(spark, offices=offices)
+    base = L.flagged_base(tables)
+    few = L.without_return_offices(base)
+    assert few.count() < base.count()
+    got, want = L.matched_levels(base, few), L.rollup_levels(L.all_matched(base))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    files = L.matched_levels(base, few).where("level < 6").inputFiles()
+    assert files and all("pickup-office-base" in f for f in files)
