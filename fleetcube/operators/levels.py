@@ -188,10 +188,13 @@ def without_return_offices(base: DataFrame) -> DataFrame:
 
 def matched_levels(base: DataFrame, by_pickup_office: DataFrame) -> DataFrame:
     """Levels 1-6 of the all-joins mode from :func:`flagged_base` and its :func:`without_return_offices`."""
+    keys = level_keys(MAX_LEVEL - 1)
     matched = (by_pickup_office.where("_ct and _mt and _po and returned_days is not null")
-               .select(*level_keys(MAX_LEVEL - 1), F.lit(None).cast("string").alias(LEVEL_KEYS[-1]),
+               .select(F.lit(MAX_LEVEL - 1).alias("level"), *keys, F.lit(None).cast("string").alias(LEVEL_KEYS[-1]),
                        F.col("returned_days").alias("rental_days")))
-    return rollup_base(matched, range(1, MAX_LEVEL)).unionByName(rollup_levels(all_matched(base), [MAX_LEVEL]))
+    # These are the groups of level 5 already; only the levels below are summed.
+    return (rollup_base(matched, range(1, MAX_LEVEL - 1)).unionByName(matched.dropna(subset=keys))
+            .unionByName(rollup_levels(all_matched(base), [MAX_LEVEL])))
 
 
 def needed_levels(base: DataFrame, levels=(1, 2, 3, 4, 5, 6), by_pickup_office: DataFrame | None = None) -> DataFrame:
